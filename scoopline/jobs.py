@@ -21,7 +21,12 @@ from scoopline.operators import quality as Q
 from scoopline.operators import sales as S
 from scoopline.operators import silver as V
 from scoopline.operators import staffing as O
+from scoopline.plans import refresh as R
+from scoopline.plans import upsert as U
+from scoopline.session import new_run_dir
 from scoopline.sources.tables import ShopTables, load_tables
+from scoopline.streaming import daily_revenue as DR
+from scoopline.streaming import ingest as I
 
 
 # Silver tables.
@@ -484,3 +489,65 @@ def production_today(spark: SparkSession, source_dir: str) -> DataFrame:
 def production_by_flavor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggested units per flavor."""
     return D.production_by_flavor(_plan(load_tables(spark, source_dir)))
+
+
+# Jobs that write tables. Each run writes under a fresh folder inside the shared
+# folder the session names in spark.checkpoint.dir and reports what it wrote.
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the six raw tables and report rows per table."""
+    return R.bronze_load(spark, source_dir, new_run_dir(spark, "lake"))
+
+
+def etl_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild silver tables and gold marts and report rows per table."""
+    return R.etl_refresh(spark, source_dir, new_run_dir(spark, "lake"))
+
+
+def forecast_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the forecast and the production plan and report their rows."""
+    return R.forecast_refresh(spark, source_dir, new_run_dir(spark, "lake"))
+
+
+def mart_document_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export silver, gold and forecast tables as JSON documents and report documents per table."""
+    return R.mart_document_export(spark, source_dir, new_run_dir(spark, "lake"))
+
+
+def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine key violations and count them per table and rule."""
+    return R.constraint_check(spark, source_dir, new_run_dir(spark, "lake"))
+
+
+def sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the tickets in arrival batches, then re-send the first batch, and return the merged table.
+
+    The split point is the median ticket id (an approximate quantile, one
+    number on the driver); the re-sent batch must leave the table unchanged.
+    """
+    t = load_tables(spark, source_dir)
+    target = f"{new_run_dir(spark, 'upsert')}/enriched_sales"
+    split = t.tickets.approxQuantile("ticket_id", [0.5], 0.01)
+    first = t.tickets.where(F.col("ticket_id") <= F.lit(split[0])) if split else t.tickets
+    rest = t.tickets.where(F.col("ticket_id") > F.lit(split[0])) if split else t.tickets.limit(0)
+    for batch in (first, rest, first):
+        U.merge_tickets(spark, batch, t.ticket_lines, t.customers, t.weather, target)
+    return U.read_merged(spark, target)
+
+
+def streaming_ticket_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream tickets and lines into the enriched table until all input is consumed; return the table."""
+    t = load_tables(spark, source_dir)
+    state = new_run_dir(spark, "ingest")
+    query = I.start_ticket_ingest(spark, source_dir, source_dir, t.customers, t.weather, state,
+                                  ticket_files="tickets.parquet", line_files="ticket_lines.parquet")
+    query.awaitTermination()
+    return I.read_ingested(spark, state)
+
+
+def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream tickets into per-date revenue until all input is consumed; return the daily table."""
+    state = new_run_dir(spark, "daily")
+    query = DR.start_daily_revenue(spark, source_dir, state, file_pattern="tickets.parquet")
+    query.awaitTermination()
+    return DR.read_daily_revenue(spark, state)

@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from scoopline.functions.calendar import calendar_parts
 from scoopline.functions.lookups import flavor_of_product
@@ -19,6 +28,20 @@ ENRICHED_COLUMNS = [
 ]
 
 
+ENRICHED_SCHEMA = StructType([
+    StructField("ticket_id", LongType()), StructField("ts", TimestampNTZType()),
+    StructField("year", IntegerType()), StructField("month", IntegerType()), StructField("month_name", StringType()),
+    StructField("week", IntegerType()), StructField("weekday", IntegerType()), StructField("day_name", StringType()),
+    StructField("hour", IntegerType()), StructField("payment_method", StringType()), StructField("total", DoubleType()),
+    StructField("line_count", LongType()), StructField("customer_id", LongType()),
+    StructField("customer_name", StringType()), StructField("customer_segment", StringType()),
+    StructField("customer_business_type", StringType()), StructField("customer_profile_avg_ticket", DoubleType()),
+    StructField("customer_favorite_flavor", StringType()), StructField("customer_frequency", StringType()),
+    StructField("customer_location", StringType()), StructField("temperature", DoubleType()),
+    StructField("precipitation", DoubleType()), StructField("holiday", StringType()),
+])
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """Distinct lines per ticket_id.
 
