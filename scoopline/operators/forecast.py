@@ -49,12 +49,14 @@ def _series_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
 def guarded(df: DataFrame, source: DataFrame, failing: Column, message: str) -> DataFrame:
     """Make ``df`` fail with ``message`` when the aggregate ``failing`` over ``source`` is true.
 
-    The check is a scalar subquery, evaluated once when the query runs, so it
-    fires even when ``df`` itself would have no rows.
+    The check is a global aggregate, which always has one row even over an
+    empty input, unioned in as a branch that never yields a row. So it runs
+    with the query, and fires even when ``df`` itself has no rows.
     """
-    check = source.agg(F.when(failing, F.raise_error(F.lit(message))).otherwise(F.lit(0)).alias("_check")).scalar()
-    first = df.columns[0]
-    return df.withColumn(first, F.when(check == 0, F.col(first)))
+    check = source.agg(F.when(failing, F.raise_error(F.lit(message))).otherwise(F.lit(0)).alias("_check"))
+    never = check.where(F.col("_check") != 0).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.unionByName(never)
 
 
 def forecast_features(monthly: DataFrame, keys=()) -> DataFrame:
@@ -118,12 +120,17 @@ def fit_sales_models(features: DataFrame, keys=(), min_months: int = MIN_MONTHS)
     )
     fitted = long_enough.groupBy(*ks).applyInPandas(_fit_series(ks), schema=schema)
     if single:
-        fitted = guarded(fitted.drop(SERIES), features, F.count(F.lit(1)) < min_months,
-                         f"the monthly history needs at least {min_months} months")
+        fitted = require_history(fitted.drop(SERIES), features, min_months)
     return fitted
 
 
-def model_scores(features: DataFrame, models: DataFrame, keys=()) -> DataFrame:
+def require_history(df: DataFrame, features: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
+    """Fail ``df`` when the single monthly series is shorter than ``min_months``."""
+    return guarded(df, features, F.count(F.lit(1)) < min_months,
+                   f"the monthly history needs at least {min_months} months")
+
+
+def model_scores(features: DataFrame, models: DataFrame, keys=(), min_months: int = MIN_MONTHS) -> DataFrame:
     """In-sample R^2 = 1 - SSE/SST of each model over its training rows; null when SST is 0."""
     single = not list(keys)
     f, ks = _series_keys(features, keys)
@@ -142,7 +149,8 @@ def model_scores(features: DataFrame, models: DataFrame, keys=()) -> DataFrame:
     )
     r2 = F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
     out_keys = [] if single else ks
-    return agg.select(*out_keys, "model", r2.alias("r2"), F.col("training_rows").cast("long").alias("training_rows"))
+    out = agg.select(*out_keys, "model", r2.alias("r2"), F.col("training_rows").cast("long").alias("training_rows"))
+    return require_history(out, features, min_months) if single else out
 
 
 def _prediction(prefix: str, t: Column, month: Column, lag1: Column, lag12: Column) -> Column:
@@ -218,8 +226,9 @@ def forecast_sales(monthly: DataFrame, keys=(), horizon: int = HORIZON, min_mont
     """Features, fits, scores and the recursive forecast in one plan."""
     features = forecast_features(monthly, keys)
     models = fit_sales_models(features, keys, min_months)
-    scores = model_scores(features, models, keys)
-    return forecast_from_models(features, models, scores, keys, horizon)
+    scores = model_scores(features, models, keys, min_months)
+    out = forecast_from_models(features, models, scores, keys, horizon)
+    return require_history(out, features, min_months) if not list(keys) else out
 
 
 def production_plan(performance: DataFrame, forecast: DataFrame, summary: DataFrame,

@@ -85,7 +85,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         null_rows = counted.where(F.col("_null_key")).withColumn("rule", F.lit("null_key"))
         dup_rows = counted.where(~F.col("_null_key") & (F.col("_key_rows") > 1)).withColumn("rule", F.lit("duplicate_key"))
         parts = [null_rows.drop("_null_key", "_key_rows"), dup_rows.drop("_null_key", "_key_rows")]
-        fks = [(c, p, pc) for (child, c, p, pc) in FOREIGN_KEYS if child == name]
+        fks = [(c, p, pc) for (child, c, p, pc) in FOREIGN_KEYS if child == name and p in tables]
         if fks:
             flagged = df
             broken: list[Column] = []
