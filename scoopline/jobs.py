@@ -264,7 +264,7 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # Forecast and production plan.
 
 def _features(t: ShopTables) -> DataFrame:
-    return M.forecast_features(_monthly(t))
+    return M.materialized_features(_monthly(t))
 
 
 def forecast_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,7 +280,7 @@ def sales_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """In-sample R^2 of both models."""
     f = _features(load_tables(spark, source_dir))
-    return M.model_scores(f, M.fit_sales_models(f))
+    return M.model_scores(f)
 
 
 def _forecast(t: ShopTables) -> DataFrame:

@@ -17,11 +17,11 @@ def baskets(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     aggregate and the left join to the ticket reuse the same partitioning. A
     ticket_id missing from tickets still forms a basket, with a null total.
     """
-    per_ticket = distinct_lines(lines).groupBy("ticket_id").agg(
+    per_ticket = distinct_lines(lines, ["quantity"]).groupBy("ticket_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
     )
-    t = distinct_tickets(tickets).select("ticket_id", "customer_id", "total")
+    t = distinct_tickets(tickets, ["ticket_id", "customer_id", "total"])
     return per_ticket.join(t, "ticket_id", "left").select(
         "ticket_id", "customer_id",
         F.col("lines").cast("long").alias("lines"),
@@ -33,9 +33,11 @@ def baskets(lines: DataFrame, tickets: DataFrame) -> DataFrame:
 def basket_summary(basket: DataFrame) -> DataFrame:
     """One row: mean lines and units, mean, quartiles and maximum of the ticket totals.
 
-    Quantiles are exact with linear interpolation. They are taken over the
-    distinct totals weighted by their frequency, so the final buffer holds one
-    entry per distinct amount, however many baskets there are.
+    Quantiles are exact with linear interpolation. The totals are first
+    counted per distinct amount in a shuffle on the amount, so the final
+    quantile buffer holds each distinct amount once, however many baskets and
+    tasks there are; null totals are ignored. The three quantiles come from one
+    scalar subquery.
     """
     sizes = basket.agg(
         F.avg("lines").alias("_lines"),
@@ -43,20 +45,15 @@ def basket_summary(basket: DataFrame) -> DataFrame:
         money_mean("total").alias("_mean"),
         F.max(money("total")).alias("_max"),
     )
-    freq = basket.where(F.col("total").isNotNull()).groupBy(money("total").cast("double").alias("_t")).agg(
-        F.count(F.lit(1)).alias("_f"))
-    quant = freq.agg(
-        F.percentile("_t", 0.5, F.col("_f")).alias("_median"),
-        F.percentile("_t", 0.25, F.col("_f")).alias("_p25"),
-        F.percentile("_t", 0.75, F.col("_f")).alias("_p75"),
-    )
+    freq = basket.groupBy(money("total").cast("double").alias("_t")).agg(F.count(F.lit(1)).alias("_f"))
+    quartiles = freq.select(F.percentile("_t", [0.25, 0.5, 0.75], F.col("_f")).alias("_q")).scalar()
     return sizes.select(
         round_half_even(F.col("_lines"), 2).alias("avg_lines"),
         round_half_even(F.col("_units"), 2).alias("avg_units"),
         round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
-        round_half_even(quant.select("_median").scalar(), 2).alias("median_ticket"),
-        round_half_even(quant.select("_p25").scalar(), 2).alias("p25_ticket"),
-        round_half_even(quant.select("_p75").scalar(), 2).alias("p75_ticket"),
+        round_half_even(quartiles[1], 2).alias("median_ticket"),
+        round_half_even(quartiles[0], 2).alias("p25_ticket"),
+        round_half_even(quartiles[2], 2).alias("p75_ticket"),
         round_half_even(F.col("_max").cast("double"), 2).alias("max_ticket"),
     )
 
@@ -145,7 +142,7 @@ def line_sums(lines: DataFrame) -> DataFrame:
     Each line's value is price x quantity, exact in cents for decimal prices and
     whole quantities; a null operand adds 0.
     """
-    return distinct_lines(lines).groupBy("ticket_id").agg(
+    return distinct_lines(lines, ["quantity", "unit_price"]).groupBy("ticket_id").agg(
         F.sum(F.coalesce(money("unit_price") * F.col("quantity"), F.lit(0))).alias("_exact_total"),
         F.count(F.lit(1)).alias("line_count"),
     )
@@ -167,7 +164,7 @@ def ticket_total_mismatches(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     on decimals.
     """
     totals = line_sums(lines)
-    t = distinct_tickets(tickets).select("ticket_id", "total")
+    t = distinct_tickets(tickets, ["ticket_id", "total"])
     joined = t.join(totals, "ticket_id", "left")
     lines_total = F.coalesce(F.col("_exact_total"), F.lit(0))
     return joined.where(F.col("total").isNull() | (money("total") != lines_total)).select(

@@ -62,8 +62,8 @@ def holiday_sales(tickets: DataFrame) -> DataFrame:
     Days are the calendar days with at least one ticket; sales are first summed
     per day, then the fixed-size calendar is joined to the daily rows.
     """
-    daily = distinct_tickets(tickets).where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("_tickets"), money_sum("total").alias("_sum"))
+    daily = distinct_tickets(tickets, ["ticket_id", "ts", "total"]).where(F.col("ts").isNotNull()).groupBy(
+        F.to_date("ts").alias("date")).agg(F.count(F.lit(1)).alias("_tickets"), money_sum("total").alias("_sum"))
     tagged = tag_holidays(daily)
     per_holiday = tagged.groupBy("holiday").agg(
         F.count(F.lit(1)).alias("days"),
@@ -80,8 +80,8 @@ def holiday_sales(tickets: DataFrame) -> DataFrame:
 
 def weather_coverage(tickets: DataFrame, weather: DataFrame) -> DataFrame:
     """Sale dates with no weather row ('missing') or a null temperature or rain ('null_value')."""
-    daily = distinct_tickets(tickets).where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("tickets"))
+    daily = distinct_tickets(tickets, ["ticket_id", "ts"]).where(F.col("ts").isNotNull()).groupBy(
+        F.to_date("ts").alias("date")).agg(F.count(F.lit(1)).alias("tickets"))
     w = F.broadcast(weather.select("date", "temperature", "precipitation", F.lit(True).alias("_present")))
     joined = daily.join(w, "date", "left")
     reason = (F.when(F.col("_present").isNull(), F.lit("missing"))

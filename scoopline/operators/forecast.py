@@ -19,9 +19,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from scoopline.functions.calendar import month_name, period_month
 from scoopline.functions.rounding import round_half_even
+from scoopline.session import shared_dir
 
 FEATURES = ["t", "sin12", "cos12", "lag1", "lag12"]
 MODELS = [("revenue", "total_sales"), ("tickets", "tickets")]
+MODEL_PREFIXES = [("rev_", "total_sales"), ("tick_", "tickets")]
 MIN_MONTHS = 13
 HORIZON = 3
 DEFAULT_UNITS_PER_TICKET = 2.0
@@ -80,31 +82,40 @@ def forecast_features(monthly: DataFrame, keys=()) -> DataFrame:
 
 
 def _fit_series(keys: list[str]):
-    names = [*keys, "model", "intercept", *[f"coef_{f}" for f in FEATURES], "training_rows"]
+    """Per-series least squares for both models, with in-sample R^2, as one wide row."""
+    names = [*keys]
+    for prefix, _ in MODEL_PREFIXES:
+        names += [f"{prefix}intercept", *[f"{prefix}coef_{f}" for f in FEATURES], f"{prefix}r2"]
+    names.append("training_rows")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf.dropna(subset=["lag1", "lag12"])
+        if not len(train):
+            return pd.DataFrame([], columns=names)
         x = train[FEATURES].to_numpy(dtype=float)
-        key_values = [pdf[k].iloc[0] for k in keys]
-        rows = []
-        if len(train):
-            x_mean = x.mean(axis=0)
-            for model, target in MODELS:
-                y = train[target].to_numpy(dtype=float)
-                y_mean = y.mean()
-                # Centred least squares; lstsq gives the minimum-norm solution when columns are collinear.
-                beta = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=None)[0]
-                intercept = float(y_mean - x_mean @ beta)
-                rows.append([*key_values, model, intercept, *[float(b) for b in beta], int(len(y))])
-        return pd.DataFrame(rows, columns=names)
+        x_mean = x.mean(axis=0)
+        row = [pdf[k].iloc[0] for k in keys]
+        for _, target in MODEL_PREFIXES:
+            y = train[target].to_numpy(dtype=float)
+            y_mean = y.mean()
+            # Centred least squares; lstsq gives the minimum-norm solution when columns are collinear.
+            beta = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=None)[0]
+            intercept = float(y_mean - x_mean @ beta)
+            residual = y - (intercept + x @ beta)
+            constant = bool(np.all(y == y[0]))
+            r2 = None if constant else float(1.0 - (residual @ residual) / float(((y - y_mean) ** 2).sum()))
+            row += [intercept, *[float(b) for b in beta], r2]
+        row.append(int(len(train)))
+        return pd.DataFrame([row], columns=names)
     return fit
 
 
-def fit_sales_models(features: DataFrame, keys=(), min_months: int = MIN_MONTHS) -> DataFrame:
-    """Least squares with an intercept for revenue and for tickets, per series.
+def fit_models(features: DataFrame, keys=(), min_months: int = MIN_MONTHS) -> DataFrame:
+    """Both models of every long-enough series in one wide row per series.
 
-    Both models use the same five features on the rows having both lags. The
-    single series (no keys) fails the query with fewer than ``min_months``
+    Columns: the keys, then ``rev_`` and ``tick_`` intercept, five coefficients
+    and R^2, then training_rows. One pandas call per series fits both models.
+    The single series (no keys) fails the query with fewer than ``min_months``
     months; keyed series that short are skipped.
     """
     single = not list(keys)
@@ -112,13 +123,13 @@ def fit_sales_models(features: DataFrame, keys=(), min_months: int = MIN_MONTHS)
     n = F.count(F.lit(1)).over(Window.partitionBy(*ks))
     long_enough = df.withColumn("_months", n).where(F.col("_months") >= min_months).drop("_months")
     types = {f.name: f.dataType for f in long_enough.schema.fields}
-    schema = StructType(
-        [StructField(k, types[k]) for k in ks]
-        + [StructField("model", StringType()), StructField("intercept", DoubleType())]
-        + [StructField(f"coef_{f}", DoubleType()) for f in FEATURES]
-        + [StructField("training_rows", LongType())]
-    )
-    fitted = long_enough.groupBy(*ks).applyInPandas(_fit_series(ks), schema=schema)
+    fields = [StructField(k, types[k]) for k in ks]
+    for prefix, _ in MODEL_PREFIXES:
+        fields += [StructField(f"{prefix}intercept", DoubleType())]
+        fields += [StructField(f"{prefix}coef_{f}", DoubleType()) for f in FEATURES]
+        fields += [StructField(f"{prefix}r2", DoubleType())]
+    fields.append(StructField("training_rows", LongType()))
+    fitted = long_enough.groupBy(*ks).applyInPandas(_fit_series(ks), schema=StructType(fields))
     if single:
         fitted = require_history(fitted.drop(SERIES), features, min_months)
     return fitted
@@ -130,27 +141,28 @@ def require_history(df: DataFrame, features: DataFrame, min_months: int = MIN_MO
                    f"the monthly history needs at least {min_months} months")
 
 
-def model_scores(features: DataFrame, models: DataFrame, keys=(), min_months: int = MIN_MONTHS) -> DataFrame:
+def _long(wide: DataFrame, keys, columns) -> DataFrame:
+    """One row per model from the wide fit: ``columns`` maps output names to suffixes."""
+    models = F.array(*[
+        F.struct(F.lit(name).alias("model"), *[F.col(f"{prefix}{suffix}").alias(out) for out, suffix in columns])
+        for (name, _), (prefix, _) in zip(MODELS, MODEL_PREFIXES)
+    ])
+    return wide.select(*keys, F.inline(models), "training_rows")
+
+
+def fit_sales_models(features: DataFrame, keys=(), min_months: int = MIN_MONTHS) -> DataFrame:
+    """Intercept and coefficients of the revenue and ticket models, one row per series and model.
+
+    Both models are least squares with an intercept on the same five features,
+    over the rows having both lags.
+    """
+    cols = [("intercept", "intercept"), *[(f"coef_{f}", f"coef_{f}") for f in FEATURES]]
+    return _long(fit_models(features, keys, min_months), list(keys), cols)
+
+
+def model_scores(features: DataFrame, keys=(), min_months: int = MIN_MONTHS) -> DataFrame:
     """In-sample R^2 = 1 - SSE/SST of each model over its training rows; null when SST is 0."""
-    single = not list(keys)
-    f, ks = _series_keys(features, keys)
-    m = models.withColumn(SERIES, F.lit(0)) if single else models
-    train = f.where(F.col("lag1").isNotNull() & F.col("lag12").isNotNull())
-    joined = train.join(m, ks, "inner")
-    target = F.when(F.col("model") == "revenue", F.col("total_sales")).otherwise(F.col("tickets").cast("double"))
-    fitted = F.col("intercept")
-    for feat in FEATURES:
-        fitted = fitted + F.col(f"coef_{feat}") * F.col(feat)
-    scored = joined.withColumn("_y", target).withColumn("_res", F.col("_y") - fitted)
-    agg = scored.groupBy(*ks, "model").agg(
-        F.sum(F.col("_res") * F.col("_res")).alias("_sse"),
-        (F.var_pop("_y") * F.count(F.lit(1))).alias("_sst"),
-        F.count(F.lit(1)).alias("training_rows"),
-    )
-    r2 = F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
-    out_keys = [] if single else ks
-    out = agg.select(*out_keys, "model", r2.alias("r2"), F.col("training_rows").cast("long").alias("training_rows"))
-    return require_history(out, features, min_months) if single else out
+    return _long(fit_models(features, keys, min_months), list(keys), [("r2", "r2")])
 
 
 def _prediction(prefix: str, t: Column, month: Column, lag1: Column, lag12: Column) -> Column:
@@ -160,9 +172,8 @@ def _prediction(prefix: str, t: Column, month: Column, lag1: Column, lag12: Colu
             + c("coef_cos12") * _season(month, F.cos) + c("coef_lag1") * lag1 + c("coef_lag12") * lag12)
 
 
-def forecast_from_models(features: DataFrame, models: DataFrame, scores: DataFrame, keys=(),
-                         horizon: int = HORIZON) -> DataFrame:
-    """Recursive forecast ``horizon`` months past each series' last month.
+def forecast_from_models(features: DataFrame, models: DataFrame, keys=(), horizon: int = HORIZON) -> DataFrame:
+    """Recursive forecast ``horizon`` months past each series' last month, from the wide fit.
 
     Each clamped, unrounded revenue prediction becomes the next month's lag1,
     and lag12 reads twelve positions back in the extended series. Revenue is
@@ -172,18 +183,13 @@ def forecast_from_models(features: DataFrame, models: DataFrame, scores: DataFra
     single = not list(keys)
     f, ks = _series_keys(features, keys)
     m = models.withColumn(SERIES, F.lit(0)) if single else models
-    s = scores.withColumn(SERIES, F.lit(0)) if single else scores
     recent = f.withColumn("_back", F.row_number().over(Window.partitionBy(*ks).orderBy(F.col("t").desc())))
     history = recent.where(F.col("_back") <= 12).groupBy(*ks).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("t", "total_sales"))), lambda x: x["total_sales"]).alias("_hist"),
         F.max("t").alias("_last_t"),
         F.max_by(F.make_date("year", "month", F.lit(1)), "t").alias("_last_month"),
     ).where(F.size("_hist") == 12)
-    coef_cols = ["intercept", *[f"coef_{x}" for x in FEATURES]]
-    rev = m.where(F.col("model") == "revenue").select(*ks, *[F.col(c).alias(f"rev_{c}") for c in coef_cols])
-    tick = m.where(F.col("model") == "tickets").select(*ks, *[F.col(c).alias(f"tick_{c}") for c in coef_cols])
-    r2 = s.where(F.col("model") == "revenue").select(*ks, F.col("r2").alias("_r2"))
-    joined = history.join(rev, ks, "inner").join(tick, ks, "inner").join(r2, ks, "left")
+    joined = history.join(m, ks, "inner")
 
     pred_type = "array<struct<i:int,revenue:double,tickets:bigint>>"
     start = F.struct(F.col("_hist").alias("hist"), F.array().cast(pred_type).alias("preds"))
@@ -201,7 +207,7 @@ def forecast_from_models(features: DataFrame, models: DataFrame, scores: DataFra
         return F.struct(hist.alias("hist"), preds.alias("preds"))
 
     steps = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)
-    rolled = joined.select(*ks, "_last_month", "_r2", F.inline(steps["preds"]))
+    rolled = joined.select(*ks, "_last_month", F.col("rev_r2").alias("_r2"), F.inline(steps["preds"]))
     month_start = F.add_months(F.col("_last_month"), F.col("i"))
     days = F.day(F.last_day(month_start))
     out_keys = [] if single else ks
@@ -222,12 +228,25 @@ def forecast_from_models(features: DataFrame, models: DataFrame, scores: DataFra
     )
 
 
+def materialized_features(monthly: DataFrame, keys=()) -> DataFrame:
+    """Features of the monthly series, checkpointed to the shared folder.
+
+    The series has one row per month and key, so the checkpoint is small; the
+    fit, the history and the length check then read it instead of re-running
+    the aggregation of all tickets three times.
+    """
+    shared_dir(monthly.sparkSession)
+    return forecast_features(monthly, keys).checkpoint()
+
+
 def forecast_sales(monthly: DataFrame, keys=(), horizon: int = HORIZON, min_months: int = MIN_MONTHS) -> DataFrame:
-    """Features, fits, scores and the recursive forecast in one plan."""
-    features = forecast_features(monthly, keys)
-    models = fit_sales_models(features, keys, min_months)
-    scores = model_scores(features, models, keys, min_months)
-    out = forecast_from_models(features, models, scores, keys, horizon)
+    """Features, fits, scores and the recursive forecast.
+
+    The features are checkpointed first (see :func:`materialized_features`),
+    so this call runs the monthly aggregation once, eagerly.
+    """
+    features = materialized_features(monthly, keys)
+    out = forecast_from_models(features, fit_models(features, keys, min_months), keys, horizon)
     return require_history(out, features, min_months) if not list(keys) else out
 
 
@@ -274,11 +293,11 @@ def product_monthly_sales(lines: DataFrame, tickets: DataFrame, catalog: DataFra
     from scoopline.sources.tables import distinct_lines, distinct_tickets
 
     known = catalog.where(F.col("flavor").isNotNull() & F.col("category").isNotNull()).select("product_id")
-    t = distinct_tickets(tickets).where(F.col("ts").isNotNull()).select(
+    t = distinct_tickets(tickets, ["ticket_id", "ts"]).where(F.col("ts").isNotNull()).select(
         "ticket_id", F.year("ts").alias("year"), F.month("ts").alias("month"))
     value = F.coalesce(money("unit_price") * F.col("quantity"), F.lit(0))
     per_ticket = (
-        distinct_lines(lines).join(F.broadcast(known), "product_id", "left_semi")
+        distinct_lines(lines, ["quantity", "unit_price"]).join(F.broadcast(known), "product_id", "left_semi")
         .join(t, "ticket_id", "inner")
         .groupBy("product_id", "year", "month", "ticket_id").agg(F.sum(value).alias("_v"))
     )

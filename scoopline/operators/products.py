@@ -22,15 +22,17 @@ def product_line_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product over distinct lines: revenue, units, tickets and price sums, before the catalog join.
 
     The lines are hash-partitioned on (ticket_id, product_id). That one shuffle
-    serves the copy removal and the per (product, ticket) partial, so the hot
-    product is spread over tickets; the final per-product aggregate combines
-    map-side. Only catalogued products with a flavor and category survive, and
+    serves the copy removal (equal keys are exact copies, so a distinct over
+    the read columns suffices) and the per (product, ticket) partial, so the
+    hot product is spread over tickets; the final per-product aggregate
+    combines map-side. Only catalogued products with a flavor and category survive, and
     the catalog (fixed size) is broadcast after aggregation.
     """
     known = catalog.where(F.col("flavor").isNotNull() & F.col("category").isNotNull())
     per_ticket = (
-        lines.repartition("ticket_id", "product_id")
-        .dropDuplicates(["ticket_id", "product_id", "flavor_id"])
+        lines.select("ticket_id", "product_id", "flavor_id", "quantity", "unit_price")
+        .repartition("ticket_id", "product_id")
+        .distinct()
         .groupBy("product_id", "ticket_id")
         .agg(
             F.sum(_line_value()).alias("_revenue"),
@@ -111,7 +113,7 @@ def wholesale_customers(lines: DataFrame, tickets: DataFrame, customers: DataFra
     a bounded take-ordered rather than a full sort.
     """
     wholesale_ids = lines.where(F.col("channel") == F.lit(channel)).select("ticket_id")
-    wt = distinct_tickets(tickets).join(wholesale_ids, "ticket_id", "left_semi")
+    wt = distinct_tickets(tickets, ["ticket_id", "customer_id", "total"]).join(wholesale_ids, "ticket_id", "left_semi")
     spend = wt.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         money_sum("total").alias("_sum"),
         F.count(F.lit(1)).alias("orders"),

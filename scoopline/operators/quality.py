@@ -44,7 +44,7 @@ def orphan_rows(lines: DataFrame, tickets: DataFrame, products: DataFrame, custo
     join against the fixed-size catalog; the ticket and customer checks are
     shuffle anti joins on their keys.
     """
-    dl = distinct_lines(lines)
+    dl = distinct_lines(lines, [])
     ticket_ids = tickets.select("ticket_id")
     no_ticket = dl.join(ticket_ids, "ticket_id", "left_anti").select(
         F.lit("ticket_lines").alias("source"), F.lit("ticket").alias("missing"),
@@ -53,7 +53,7 @@ def orphan_rows(lines: DataFrame, tickets: DataFrame, products: DataFrame, custo
         F.lit("ticket_lines").alias("source"), F.lit("product").alias("missing"),
         "ticket_id", "product_id", "flavor_id", F.col("product_id").alias("ref_id"))
     no_customer = (
-        distinct_tickets(tickets).where(F.col("customer_id").isNotNull())
+        distinct_tickets(tickets, ["ticket_id", "customer_id"]).where(F.col("customer_id").isNotNull())
         .join(customers.select("customer_id"), "customer_id", "left_anti")
         .select(F.lit("tickets").alias("source"), F.lit("customer").alias("missing"), "ticket_id",
                 F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("long").alias("flavor_id"),

@@ -178,7 +178,7 @@ def payment_mix(enriched: DataFrame, rates: dict[str, float] | None = None) -> D
 def daily_sales(tickets: DataFrame) -> DataFrame:
     """Tickets, exact revenue sum and mean ticket per sale date, over distinct tickets."""
     return (
-        distinct_tickets(tickets).where(F.col("ts").isNotNull())
+        distinct_tickets(tickets, ["ticket_id", "ts", "total"]).where(F.col("ts").isNotNull())
         .groupBy(F.to_date("ts").alias("sale_date"))
         .agg(
             F.count(F.lit(1)).alias("tickets"),

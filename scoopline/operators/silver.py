@@ -45,12 +45,11 @@ ENRICHED_SCHEMA = StructType([
 def line_counts(lines: DataFrame) -> DataFrame:
     """Distinct lines per ticket_id.
 
-    Lines equal in (ticket_id, product_id, flavor_id) are copies and both columns
-    are never null, so a distinct count over them is the number of distinct
-    lines. Spark plans a single distinct aggregate with one shuffle on ticket_id
-    and a map-side de-duplication.
+    Only the key columns are read. De-duplication and counting share one
+    shuffle on ticket_id, and the result stays partitioned on ticket_id for
+    the join to the tickets.
     """
-    return lines.groupBy("ticket_id").agg(F.count_distinct("product_id", "flavor_id").alias("line_count"))
+    return distinct_lines(lines, []).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def customer_attributes(customers: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def customer_profiles(customers: DataFrame, tickets: DataFrame) -> DataFrame:
     one row per customer on both sides.
     """
     stats = (
-        distinct_tickets(tickets)
+        distinct_tickets(tickets, ["ticket_id", "customer_id", "total", "ts"])
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -172,7 +171,7 @@ def sales_line_detail(tickets: DataFrame, lines: DataFrame, customers: DataFrame
     broadcast. ``limit`` keeps the first rows by key for a preview; the default
     returns every matching line.
     """
-    t = distinct_tickets(tickets).select("ticket_id", "ts", "customer_id", "total", "payment_method")
+    t = distinct_tickets(tickets, ["ticket_id", "ts", "customer_id", "total", "payment_method"])
     c = customers.select(
         "customer_id",
         F.col("name").alias("customer_name"),

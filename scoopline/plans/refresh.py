@@ -6,6 +6,7 @@ leaves identical tables. Row counts are read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ from scoopline.sources.files import count_documents, replace_table, write_docume
 from scoopline.sources.schemas import LOAD_ORDER
 from scoopline.sources.tables import ShopTables, load_tables, read_table
 
+ETL_TABLES = ["enriched_sales", "product_catalog", "customer_profiles", "period_sales_mart", "hourly_traffic",
+              "product_performance", "segment_performance", "payment_mix", "wholesale_mart", "shift_staffing",
+              "ticket_composition_mart"]
+
+
 def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
@@ -57,38 +63,51 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
 
 
-def refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str) -> dict[str, DataFrame]:
+def refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
+                   parallel_writes: int = 8) -> dict[str, DataFrame]:
     """Rebuild the three silver tables and eight gold marts from the raw tables.
 
     The enriched tickets are written once, partitioned by year, and the marts
     that need them read the stored table back instead of recomputing the joins.
-    Marts built from the lines read the raw lines of this run.
+    The per-ticket baskets are written once to a work folder for the three
+    composition parts. Writes that do not depend on each other run as
+    concurrent Spark jobs, up to ``parallel_writes`` at a time: each one is
+    submitted when the single table it reads (enriched tickets or baskets) is
+    stored.
     """
     t = load_tables(spark, source_dir)
-    root = f"{lake_dir}/silver"
-    stored = {
-        "enriched_sales": _written(spark, V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather),
-                                   f"{root}/enriched_sales", ["year"]).select(*ENRICHED_COLUMNS),
-        "product_catalog": _written(spark, V.product_catalog(t.products), f"{root}/product_catalog"),
-        "customer_profiles": _written(spark, V.customer_profiles(t.customers, t.tickets), f"{root}/customer_profiles"),
-    }
-    enriched = stored["enriched_sales"]
-    basket = B.baskets(t.ticket_lines, t.tickets)
-    gold = {
-        "period_sales_mart": S.period_sales_mart(S.monthly_sales(enriched), S.weekly_sales(enriched)),
-        "hourly_traffic": S.hourly_traffic(enriched),
-        "product_performance": P.product_performance(t.ticket_lines, t.products),
-        "segment_performance": S.segment_performance(enriched, t.customers),
-        "payment_mix": S.payment_mix(enriched),
-        "wholesale_mart": P.wholesale_mart(P.wholesale_products(t.ticket_lines, t.products),
-                                           P.wholesale_customers(t.ticket_lines, t.tickets, t.customers)),
-        "shift_staffing": O.shift_staffing(t.shifts, enriched),
-        "ticket_composition_mart": B.ticket_composition_mart(
-            B.basket_summary(basket), B.basket_distribution(basket), B.basket_by_segment(basket, t.customers)),
-    }
-    for name, df in gold.items():
-        stored[name] = _written(spark, df, f"{lake_dir}/gold/{name}")
-    return stored
+    silver, gold, work = f"{lake_dir}/silver", f"{lake_dir}/gold", f"{lake_dir}/work"
+    with ThreadPoolExecutor(max_workers=max(2, parallel_writes)) as pool:
+        def write(df: DataFrame, path: str, partition_by: list[str] | None = None):
+            return pool.submit(_written, spark, df, path, partition_by)
+
+        def after(source, build, path: str):
+            return pool.submit(lambda: _written(spark, build(source.result()), path))
+
+        enriched = pool.submit(lambda: _written(
+            spark, V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather),
+            f"{silver}/enriched_sales", ["year"]).select(*ENRICHED_COLUMNS))
+        basket = write(B.baskets(t.ticket_lines, t.tickets), f"{work}/baskets")
+        futures = {
+            "enriched_sales": enriched,
+            "product_catalog": write(V.product_catalog(t.products), f"{silver}/product_catalog"),
+            "customer_profiles": write(V.customer_profiles(t.customers, t.tickets), f"{silver}/customer_profiles"),
+            "product_performance": write(P.product_performance(t.ticket_lines, t.products), f"{gold}/product_performance"),
+            "wholesale_mart": write(P.wholesale_mart(P.wholesale_products(t.ticket_lines, t.products),
+                                                     P.wholesale_customers(t.ticket_lines, t.tickets, t.customers)),
+                                    f"{gold}/wholesale_mart"),
+            "period_sales_mart": after(enriched, lambda e: S.period_sales_mart(S.monthly_sales(e), S.weekly_sales(e)),
+                                       f"{gold}/period_sales_mart"),
+            "hourly_traffic": after(enriched, S.hourly_traffic, f"{gold}/hourly_traffic"),
+            "segment_performance": after(enriched, lambda e: S.segment_performance(e, t.customers),
+                                         f"{gold}/segment_performance"),
+            "payment_mix": after(enriched, S.payment_mix, f"{gold}/payment_mix"),
+            "shift_staffing": after(enriched, lambda e: O.shift_staffing(t.shifts, e), f"{gold}/shift_staffing"),
+            "ticket_composition_mart": after(basket, lambda b: B.ticket_composition_mart(
+                B.basket_summary(b), B.basket_distribution(b), B.basket_by_segment(b, t.customers)),
+                f"{gold}/ticket_composition_mart"),
+        }
+        return {name: futures[name].result() for name in ETL_TABLES}
 
 
 def etl_refresh(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
@@ -97,11 +116,15 @@ def etl_refresh(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFram
 
 
 def forecast_tables(t: ShopTables, horizon: int = M.HORIZON) -> tuple[DataFrame, DataFrame]:
-    """The monthly forecast and the production plan built from the raw tables."""
+    """The monthly forecast and the production plan, both checkpointed.
+
+    The plan is built from the checkpointed forecast, so the models are fitted
+    once. Both are complete before anything is written.
+    """
     enriched = V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather)
-    forecast = M.forecast_sales(S.monthly_sales(enriched), horizon=horizon)
+    forecast = M.forecast_sales(S.monthly_sales(enriched), horizon=horizon).checkpoint()
     plan = M.production_plan(P.product_performance(t.ticket_lines, t.products), forecast,
-                             B.basket_summary(B.baskets(t.ticket_lines, t.tickets)))
+                             B.basket_summary(B.baskets(t.ticket_lines, t.tickets))).checkpoint()
     return forecast, plan
 
 
@@ -115,8 +138,6 @@ def forecast_refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
     """
     shared_dir(spark)
     forecast, plan = forecast_tables(load_tables(spark, source_dir), horizon)
-    forecast = forecast.checkpoint()
-    plan = plan.checkpoint()
     return {
         "monthly_sales_forecast": _written(spark, forecast, f"{lake_dir}/forecast/monthly_sales_forecast"),
         "production_plan": _written(spark, plan, f"{lake_dir}/forecast/production_plan"),

@@ -46,18 +46,34 @@ def load_tables(spark: SparkSession, source_dir: str) -> ShopTables:
     return ShopTables(**{name: read_table(spark, source_dir, name) for name in SOURCE_SCHEMAS})
 
 
-def distinct_tickets(tickets: DataFrame) -> DataFrame:
-    """One row per ticket_id. Rows sharing a ticket_id are re-sent copies of one ticket."""
-    return tickets.dropDuplicates(PRIMARY_KEYS["tickets"])
+def distinct_tickets(tickets: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ticket_id, keeping ``columns`` (ticket_id is always kept).
+
+    Rows sharing a ticket_id are re-sent copies of one ticket, so a plain
+    ``distinct`` over the kept columns removes them. The rows are
+    hash-partitioned on ticket_id first; the de-duplication, later per-ticket
+    aggregates and joins on ticket_id then reuse that one shuffle, and the
+    hash aggregate avoids the sort that ``dropDuplicates`` needs for text
+    columns.
+    """
+    cols = _with_key(columns or tickets.columns, "ticket_id")
+    return tickets.select(*cols).repartition("ticket_id").distinct()
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (ticket_id, product_id, flavor_id); equal keys are exact copies.
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (ticket_id, product_id, flavor_id), keeping ``columns`` besides the key.
 
-    The rows are hash-partitioned on ticket_id first, so the de-duplication and
-    any later per-ticket aggregate or join on ticket_id reuse one shuffle.
+    Lines equal in the key are exact copies. The rows are hash-partitioned on
+    ticket_id, so the de-duplication and any later per-ticket aggregate or
+    join on ticket_id share one shuffle.
     """
-    return lines.repartition("ticket_id").dropDuplicates(PRIMARY_KEYS["ticket_lines"])
+    key = PRIMARY_KEYS["ticket_lines"]
+    cols = key + [c for c in (columns if columns is not None else lines.columns) if c not in key]
+    return lines.select(*cols).repartition("ticket_id").distinct()
+
+
+def _with_key(columns: list[str], key: str) -> list[str]:
+    return columns if key in columns else [key, *columns]
 
 
 def ticket_date(ts_col: str = "ts"):
