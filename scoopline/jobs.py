@@ -59,12 +59,17 @@ def sales_line_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Sales marts.
 
+def _calendar(t: ShopTables) -> DataFrame:
+    """Distinct tickets with calendar parts: the enriched rows without the customer and weather joins."""
+    return V.ticket_calendar(t.tickets)
+
+
 def _monthly(t: ShopTables) -> DataFrame:
-    return S.monthly_sales(_enriched(t))
+    return S.monthly_sales(_calendar(t))
 
 
 def _weekly(t: ShopTables) -> DataFrame:
-    return S.weekly_sales(_enriched(t))
+    return S.weekly_sales(_calendar(t))
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,12 +85,12 @@ def weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def period_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly and weekly rows stacked under a kind tag."""
     t = load_tables(spark, source_dir)
-    e = _enriched(t)
+    e = _calendar(t)
     return S.period_sales_mart(S.monthly_sales(e), S.weekly_sales(e))
 
 
 def _traffic(t: ShopTables) -> DataFrame:
-    return S.hourly_traffic(_enriched(t))
+    return S.hourly_traffic(_calendar(t))
 
 
 def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +108,7 @@ def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _mix(t: ShopTables) -> DataFrame:
-    return S.payment_mix(_enriched(t))
+    return S.payment_mix(_calendar(t))
 
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +124,7 @@ def daily_sales_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_monthly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based distinct customers per month."""
-    return S.approx_monthly_unique_customers(_enriched(load_tables(spark, source_dir)))
+    return S.approx_monthly_unique_customers(_calendar(load_tables(spark, source_dir)))
 
 
 # Product and wholesale marts.
@@ -157,7 +162,7 @@ def wholesale_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 # Staffing.
 
 def _staffing(t: ShopTables) -> DataFrame:
-    return O.shift_staffing(t.shifts, _enriched(t))
+    return O.shift_staffing(t.shifts, _calendar(t))
 
 
 def shift_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def shift_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_labor_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staff cost per month against that month's revenue."""
     t = load_tables(spark, source_dir)
-    e = _enriched(t)
+    e = _calendar(t)
     return O.monthly_labor_cost(O.shift_staffing(t.shifts, e), S.monthly_sales(e))
 
 
@@ -417,7 +422,7 @@ def wholesale_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and tickets per payment method and weekday."""
-    return D.payment_by_weekday(_enriched(load_tables(spark, source_dir)))
+    return D.payment_by_weekday(_calendar(load_tables(spark, source_dir)))
 
 
 def product_profitability(spark: SparkSession, source_dir: str) -> DataFrame:

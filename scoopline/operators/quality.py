@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoopline.operators.joins import left_join_nonnull
 from scoopline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from scoopline.sources.tables import distinct_lines, distinct_tickets
 
@@ -94,7 +95,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
                 parent_keys = _present(tables[parent], parent_col, flag)
                 if parent == "products":
                     parent_keys = F.broadcast(parent_keys)
-                flagged = flagged.join(parent_keys, F.col(col) == F.col(f"_{flag}_key"), "left")
+                flagged = left_join_nonnull(flagged, parent_keys, col, f"_{flag}_key")
                 broken.append(F.col(col).isNotNull() & F.col(flag).isNull())
             any_broken = reduce(lambda a, b: a | b, broken)
             orphans = flagged.where(any_broken).select(*df.columns).withColumn("rule", F.lit("orphan"))

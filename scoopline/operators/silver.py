@@ -18,6 +18,7 @@ from scoopline.functions.calendar import calendar_parts
 from scoopline.functions.lookups import flavor_of_product
 from scoopline.functions.money import money_mean, money_sum
 from scoopline.functions.rounding import round_half_even
+from scoopline.operators.joins import left_join_nonnull
 from scoopline.sources.tables import distinct_lines, distinct_tickets
 
 ENRICHED_COLUMNS = [
@@ -81,13 +82,13 @@ def enrich_tickets(tickets: DataFrame, counts: DataFrame, customers: DataFrame,
 
     All three joins are left joins, so every ticket stays. Missing temperature
     and precipitation become 0 and a missing holiday ''. Customer columns stay
-    null when no customer matches.
+    null when no customer matches. Anonymous tickets (null customer) skip the
+    customer shuffle.
     """
     parts = calendar_parts(F.col("ts"))
+    with_counts = tickets.join(counts, "ticket_id", "left")
     joined = (
-        tickets
-        .join(counts, "ticket_id", "left")
-        .join(customer_attributes(customers), "customer_id", "left")
+        left_join_nonnull(with_counts, customer_attributes(customers), "customer_id")
         .join(daily_weather(weather), F.to_date(F.col("ts")) == F.col("_weather_date"), "left")
     )
     return joined.select(
@@ -103,6 +104,20 @@ def enrich_tickets(tickets: DataFrame, counts: DataFrame, customers: DataFrame,
     )
 
 
+def ticket_calendar(tickets: DataFrame) -> DataFrame:
+    """Distinct tickets with their calendar parts and total, without customer or weather columns.
+
+    It has the columns of the enriched table that the sales marts read and the
+    same rows, so marts over it equal marts over the enriched table while
+    skipping the customer join.
+    """
+    parts = calendar_parts(F.col("ts"))
+    return distinct_tickets(tickets, ["ticket_id", "ts", "customer_id", "payment_method", "total"]).select(
+        "ticket_id", "ts", *[parts[k].alias(k) for k in ("year", "month", "month_name", "week", "weekday", "day_name", "hour")],
+        "payment_method", F.col("total").cast("double").alias("total"), "customer_id",
+    )
+
+
 def enriched_sales(tickets: DataFrame, lines: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per distinct ticket with calendar parts, customer, weather and line count.
 
