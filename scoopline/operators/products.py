@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoopline.functions.money import money, money_mean, money_sum
 from scoopline.functions.rounding import round_half_even
 from scoopline.operators.silver import product_catalog
-from scoopline.sources.tables import distinct_tickets
+from scoopline.sources.tables import distinct_lines, distinct_tickets
 
 WHOLESALE_CHANNEL = "Mayoreo"
 
@@ -21,18 +21,14 @@ def _line_value() -> Column:
 def product_line_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product over distinct lines: revenue, units, tickets and price sums, before the catalog join.
 
-    The lines are hash-partitioned on (ticket_id, product_id). That one shuffle
-    serves the copy removal (equal keys are exact copies, so a distinct over
-    the read columns suffices) and the per (product, ticket) partial, so the
-    hot product is spread over tickets; the final per-product aggregate
-    combines map-side. Only catalogued products with a flavor and category survive, and
+    Copies are removed first (map-side, then on the line key); the per
+    (product, ticket) partial then spreads the hot product over its tickets,
+    and the final per-product aggregate combines map-side. Only catalogued products with a flavor and category survive, and
     the catalog (fixed size) is broadcast after aggregation.
     """
     known = catalog.where(F.col("flavor").isNotNull() & F.col("category").isNotNull())
     per_ticket = (
-        lines.select("ticket_id", "product_id", "flavor_id", "quantity", "unit_price")
-        .repartition("ticket_id", "product_id")
-        .distinct()
+        distinct_lines(lines, ["quantity", "unit_price"])
         .groupBy("product_id", "ticket_id")
         .agg(
             F.sum(_line_value()).alias("_revenue"),

@@ -46,9 +46,9 @@ ENRICHED_SCHEMA = StructType([
 def line_counts(lines: DataFrame) -> DataFrame:
     """Distinct lines per ticket_id.
 
-    Only the key columns are read. De-duplication and counting share one
-    shuffle on ticket_id, and the result stays partitioned on ticket_id for
-    the join to the tickets.
+    Only the key columns are read. Copies are removed on the line key with a
+    map-side partial, then the per-ticket count combines map-side; the result
+    is partitioned on ticket_id for the join to the tickets.
     """
     return distinct_lines(lines, []).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("line_count"))
 

@@ -49,27 +49,25 @@ def load_tables(spark: SparkSession, source_dir: str) -> ShopTables:
 def distinct_tickets(tickets: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ticket_id, keeping ``columns`` (ticket_id is always kept).
 
-    Rows sharing a ticket_id are re-sent copies of one ticket, so a plain
-    ``distinct`` over the kept columns removes them. The rows are
-    hash-partitioned on ticket_id first; the de-duplication, later per-ticket
-    aggregates and joins on ticket_id then reuse that one shuffle, and the
-    hash aggregate avoids the sort that ``dropDuplicates`` needs for text
-    columns.
+    Rows sharing a ticket_id are re-sent copies of one ticket. The partial
+    aggregate removes copies inside each task before the shuffle on ticket_id,
+    so even a ticket re-sent millions of times reaches its reducer as one row
+    per task; the result is partitioned on ticket_id for later joins.
     """
     cols = _with_key(columns or tickets.columns, "ticket_id")
-    return tickets.select(*cols).repartition("ticket_id").distinct()
+    return tickets.select(*cols).dropDuplicates(["ticket_id"])
 
 
 def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (ticket_id, product_id, flavor_id), keeping ``columns`` besides the key.
 
-    Lines equal in the key are exact copies. The rows are hash-partitioned on
-    ticket_id, so the de-duplication and any later per-ticket aggregate or
-    join on ticket_id share one shuffle.
+    Lines equal in the key are exact copies; they are removed inside each task
+    before the shuffle on the key, so a large group of copies cannot load one
+    reducer.
     """
     key = PRIMARY_KEYS["ticket_lines"]
     cols = key + [c for c in (columns if columns is not None else lines.columns) if c not in key]
-    return lines.select(*cols).repartition("ticket_id").distinct()
+    return lines.select(*cols).dropDuplicates(key)
 
 
 def _with_key(columns: list[str], key: str) -> list[str]:

@@ -54,7 +54,10 @@ def test_top_customers_use_a_partition_limit(spark, sf001):
     assert "WindowGroupLimit" in text or "TakeOrderedAndProject" in text
 
 
-def test_dedup_and_line_counts_share_the_ticket_shuffle(spark, sf001):
-    text = plan(jobs.enriched_sales(spark, sf001))
-    lines_exchanges = [l for l in text.splitlines() if "Exchange hashpartitioning(ticket_id" in l]
-    assert len(lines_exchanges) == 2
+@pytest.mark.parametrize("name", ["enriched_sales", "product_performance", "basket_summary", "customer_profiles",
+                                  "monthly_sales", "segment_performance", "ticket_totals"])
+def test_every_shuffle_of_rows_is_pre_aggregated(spark, sf001, name):
+    lines = plan(getattr(jobs, name)(spark, sf001)).splitlines()
+    for i, line in enumerate(lines[:-1]):
+        if "Exchange hashpartitioning" in line:
+            assert "Aggregate(" in lines[i + 1], f"{name}: shuffle without a map-side aggregate: {line.strip()}"
