@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoopline.functions.money import money, money_mean, money_sum
 from scoopline.functions.rounding import round_half_even
+from scoopline.operators.union import tagged_union
 from scoopline.sources.tables import distinct_lines, distinct_tickets
 
 
@@ -127,13 +128,8 @@ COMPOSITION_COLUMNS = [
 
 def ticket_composition_mart(summary: DataFrame, distribution: DataFrame, by_segment: DataFrame) -> DataFrame:
     """The summary ('resumen_global'), distribution ('distribucion_lineas') and segment ('por_segmento') rows."""
-    parts = [
-        summary.withColumn("kind", F.lit("resumen_global")),
-        distribution.withColumn("kind", F.lit("distribucion_lineas")),
-        by_segment.withColumn("kind", F.lit("por_segmento")),
-    ]
-    out = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-    return out.select(*COMPOSITION_COLUMNS)
+    parts = {"resumen_global": summary, "distribucion_lineas": distribution, "por_segmento": by_segment}
+    return tagged_union(parts, COMPOSITION_COLUMNS)
 
 
 def line_sums(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoopline.functions.money import money, money_mean, money_sum
 from scoopline.functions.rounding import round_half_even
 from scoopline.operators.silver import product_catalog
+from scoopline.operators.union import tagged_union
 from scoopline.sources.tables import distinct_lines, distinct_tickets
 
 WHOLESALE_CHANNEL = "Mayoreo"
@@ -140,6 +141,4 @@ WHOLESALE_MART_COLUMNS = [
 
 def wholesale_mart(by_product: DataFrame, by_customer: DataFrame) -> DataFrame:
     """Wholesale product rows ('por_producto') and top customer rows ('por_cliente') in one table."""
-    p = by_product.withColumn("kind", F.lit("por_producto"))
-    c = by_customer.withColumn("kind", F.lit("por_cliente"))
-    return p.unionByName(c, allowMissingColumns=True).select(*WHOLESALE_MART_COLUMNS)
+    return tagged_union({"por_producto": by_product, "por_cliente": by_customer}, WHOLESALE_MART_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoopline.operators.joins import left_join_nonnull
@@ -74,18 +74,20 @@ def constraint_violations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Rules: 'null_key' (a null in any primary-key column), 'duplicate_key' (a
     non-null key value held by more than one row, every such row included) and
     'orphan' (a non-null foreign key without a parent row; a row breaking two
-    foreign keys is one orphan row). The duplicate count is a window over the
-    key, which shuffles on the key columns only.
+    foreign keys is one orphan row). Repeated keys are found with a
+    partially aggregated count per key and flagged with a semi join, so a key
+    held by a large share of the rows is counted map-side and its rows are
+    split by adaptive skew handling rather than gathered in one window task.
     """
     out: dict[str, DataFrame] = {}
     for name, df in tables.items():
         keys = PRIMARY_KEYS[name]
         any_null: Column = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        base = df.withColumn("_null_key", any_null)
-        counted = base.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        null_rows = counted.where(F.col("_null_key")).withColumn("rule", F.lit("null_key"))
-        dup_rows = counted.where(~F.col("_null_key") & (F.col("_key_rows") > 1)).withColumn("rule", F.lit("duplicate_key"))
-        parts = [null_rows.drop("_null_key", "_key_rows"), dup_rows.drop("_null_key", "_key_rows")]
+        null_rows = df.where(any_null).withColumn("rule", F.lit("null_key"))
+        keyed = df.where(~any_null)
+        repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select(*keys)
+        dup_rows = keyed.join(repeated, keys, "left_semi").withColumn("rule", F.lit("duplicate_key"))
+        parts = [null_rows, dup_rows]
         fks = [(c, p, pc) for (child, c, p, pc) in FOREIGN_KEYS if child == name and p in tables]
         if fks:
             flagged = df

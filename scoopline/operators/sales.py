@@ -9,6 +9,7 @@ from scoopline.functions.calendar import month_name, period_month, period_week
 from scoopline.functions.lookups import fee_rate
 from scoopline.functions.money import money, money_mean, money_sum
 from scoopline.functions.rounding import round_half_even
+from scoopline.operators.union import tagged_union
 from scoopline.sources.tables import distinct_tickets
 
 
@@ -69,16 +70,13 @@ def weekly_sales(enriched: DataFrame, iso_year: bool = False) -> DataFrame:
     )
 
 
+PERIOD_COLUMNS = ["kind", "period", "year", "month", "month_name", "week", "total_sales", "tickets", "avg_ticket",
+                  "unique_customers"]
+
+
 def period_sales_mart(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
     """Monthly rows (kind 'mensual') and weekly rows (kind 'semanal') in one table."""
-    m = monthly.withColumn("kind", F.lit("mensual"))
-    w = weekly.withColumn("kind", F.lit("semanal"))
-    cols = ["kind", "period", "year", "month", "month_name", "week", "total_sales", "tickets",
-            "avg_ticket", "unique_customers"]
-    return m.unionByName(w, allowMissingColumns=True).select(
-        "kind", "period", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-        "month_name", F.col("week").cast("int").alias("week"), *cols[6:],
-    )
+    return tagged_union({"mensual": monthly, "semanal": weekly}, PERIOD_COLUMNS)
 
 
 def hourly_traffic(enriched: DataFrame) -> DataFrame:
