@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scoopline.operators import baskets as B
 from scoopline.operators import calendar as C
 from scoopline.operators import dashboard as D
+from scoopline.operators import demand as N
 from scoopline.operators import forecast as M
 from scoopline.operators import products as P
 from scoopline.operators import quality as Q
@@ -127,6 +128,18 @@ def approx_monthly_unique_customers(spark: SparkSession, source_dir: str) -> Dat
     return S.approx_monthly_unique_customers(_calendar(load_tables(spark, source_dir)))
 
 
+def flavor_temperature_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flavor demand per temperature band and rain, per selling day."""
+    t = load_tables(spark, source_dir)
+    return N.flavor_temperature_response(t.tickets, t.ticket_lines, t.weather)
+
+
+def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days since each customer's last purchase, with purchases, spend and a recency band."""
+    t = load_tables(spark, source_dir)
+    return N.customer_recency(t.tickets, t.customers)
+
+
 # Product and wholesale marts.
 
 def _performance(t: ShopTables) -> DataFrame:
