@@ -48,13 +48,13 @@ def basket_summary(basket: DataFrame) -> DataFrame:
     )
     freq = basket.groupBy(money("total").cast("double").alias("_t")).agg(F.count(F.lit(1)).alias("_f"))
     quartiles = freq.select(F.percentile("_t", [0.25, 0.5, 0.75], F.col("_f")).alias("_q")).scalar()
-    return sizes.select(
+    return sizes.withColumn("_q", quartiles).select(
         round_half_even(F.col("_lines"), 2).alias("avg_lines"),
         round_half_even(F.col("_units"), 2).alias("avg_units"),
         round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
-        round_half_even(quartiles[1], 2).alias("median_ticket"),
-        round_half_even(quartiles[0], 2).alias("p25_ticket"),
-        round_half_even(quartiles[2], 2).alias("p75_ticket"),
+        round_half_even(F.col("_q")[1], 2).alias("median_ticket"),
+        round_half_even(F.col("_q")[0], 2).alias("p25_ticket"),
+        round_half_even(F.col("_q")[2], 2).alias("p75_ticket"),
         round_half_even(F.col("_max").cast("double"), 2).alias("max_ticket"),
     )
 

@@ -261,16 +261,16 @@ def production_plan(performance: DataFrame, forecast: DataFrame, summary: DataFr
     """
     first = forecast.select(F.min_by(F.struct("period", "daily_tickets"), F.struct("year", "month")).alias("_f")).scalar()
     units_per_ticket = summary.select(F.coalesce(F.max("avg_units"), F.lit(default_units_per_ticket))).scalar()
-    daily_tickets = first.getField("daily_tickets")
     mix = F.col("units") / F.sum("units").over(Window.partitionBy()).cast("double")
-    plan = performance.withColumn("_mix", mix).select(
+    with_factors = performance.withColumns({"_mix": mix, "_first": first, "_upt": units_per_ticket.cast("double")})
+    daily_tickets = F.col("_first.daily_tickets").cast("double")
+    plan = with_factors.select(
         "product_id",
-        first.getField("period").alias("period"),
+        F.col("_first.period").alias("period"),
         "flavor", "category", "sales_rank",
         round_half_even(F.col("_mix") * 100.0, 2).alias("mix_pct"),
-        round_half_even(F.col("_mix") * (daily_tickets * units_per_ticket), 1).alias("suggested_daily_units"),
-        F.struct(daily_tickets.cast("double").alias("daily_tickets"),
-                 units_per_ticket.cast("double").alias("units_per_ticket")).alias("basis"),
+        round_half_even(F.col("_mix") * (daily_tickets * F.col("_upt")), 1).alias("suggested_daily_units"),
+        F.struct(daily_tickets.alias("daily_tickets"), F.col("_upt").alias("units_per_ticket")).alias("basis"),
     )
     return guarded(plan, performance, F.count(F.lit(1)) == 0, "the production plan needs at least one sold product")
 
