@@ -273,6 +273,11 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.key_violations(load_tables(spark, source_dir).ticket_lines)
 
 
+def late_ticket_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets that arrived after later-sold tickets, with the lateness in hours."""
+    return Q.late_tickets(load_tables(spark, source_dir).tickets)
+
+
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and tickets whose references match nothing."""
     t = load_tables(spark, source_dir)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoopline.functions.rounding import round_half_even
 from scoopline.operators.joins import left_join_nonnull
 from scoopline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from scoopline.sources.tables import distinct_lines, distinct_tickets
@@ -112,3 +113,30 @@ def violation_counts(violations: dict[str, DataFrame]) -> DataFrame:
         F.lit(name).alias("table_name"), "rule", F.col("violating_rows").cast("long").alias("violating_rows"))
         for name, df in violations.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+def late_tickets(tickets: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Tickets that reached the back office after a later-sold ticket, and by how much.
+
+    Arrival order is ticket_id order. A ticket is late when some ticket with a
+    smaller id was sold after it; its lateness is the latest such sale time
+    minus its own. The running maximum over arrival order is a distributed
+    prefix scan: tickets are range-partitioned on ticket_id, each range takes
+    its own running maximum, and the maxima of all earlier ranges (one row per
+    range, a bounded table) are carried in, so no window holds all tickets.
+    """
+    spark = tickets.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    t = distinct_tickets(tickets, ["ticket_id", "ts"]).where(F.col("ts").isNotNull())
+    ranged = t.repartitionByRange(n, "ticket_id").withColumn("_range", F.spark_partition_id())
+    per_range = ranged.groupBy("_range").agg(F.max("ts").alias("_range_max"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select("_range", F.max("_range_max").over(before).alias("_carry"))
+    within = Window.partitionBy("_range").orderBy("ticket_id").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("_running", F.max("ts").over(within)).join(F.broadcast(carry), "_range", "left")
+    latest = F.greatest(F.col("_running"), F.col("_carry"))
+    seconds = F.floor((F.unix_micros(F.col("latest_earlier_sale").cast("timestamp"))
+                       - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1_000_000)).cast("long")
+    return scanned.withColumn("latest_earlier_sale", latest).where(F.col("latest_earlier_sale") > F.col("ts")).select(
+        "ticket_id", "ts", "latest_earlier_sale", seconds.alias("lateness_seconds"),
+        round_half_even(seconds / F.lit(3600.0), 2).alias("lateness_hours"))

@@ -21,6 +21,7 @@ from scoopline.operators import silver as V
 from scoopline.operators import staffing as O
 from scoopline.operators.silver import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from scoopline.session import shared_dir
+from scoopline.sources.jdbc import read_jdbc
 from scoopline.sources.files import count_documents, replace_table, write_documents
 from scoopline.sources.schemas import LOAD_ORDER
 from scoopline.sources.tables import ShopTables, load_tables, read_table
@@ -58,6 +59,26 @@ def bronze_load(spark: SparkSession, source_dir: str, lake_dir: str, fmt: str =
     return _counts(stored)
 
 
+# Tables read in parallel key ranges when extracting from a database.
+RANGE_SPLIT_KEYS = {"tickets": "ticket_id", "ticket_lines": "ticket_id", "customers": "customer_id"}
+
+
+def jdbc_extract(spark: SparkSession, url: str, properties: dict[str, str], lake_dir: str,
+                 num_partitions: int = 32) -> DataFrame:
+    """Land the six source tables from a relational database unchanged and report rows per table.
+
+    The large tables are read as ``num_partitions`` parallel range reads on
+    their first key column (see :func:`scoopline.sources.jdbc.read_jdbc`), the
+    fixed-size ones in a single read. Column names are lower-cased and each
+    table replaces earlier content under ``bronze/``.
+    """
+    stored = {}
+    for name in LOAD_ORDER:
+        df = read_jdbc(spark, url, name, properties, RANGE_SPLIT_KEYS.get(name), num_partitions)
+        stored[name] = _written(spark, df, f"{lake_dir}/bronze/{name}")
+    return _counts(stored)
+
+
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """The stored enriched table in its column order (it is partitioned by year)."""
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
