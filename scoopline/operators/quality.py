@@ -135,8 +135,7 @@ def late_tickets(tickets: DataFrame, partitions: int | None = None) -> DataFrame
     within = Window.partitionBy("_range").orderBy("ticket_id").rowsBetween(Window.unboundedPreceding, -1)
     scanned = ranged.withColumn("_running", F.max("ts").over(within)).join(F.broadcast(carry), "_range", "left")
     latest = F.greatest(F.col("_running"), F.col("_carry"))
-    seconds = F.floor((F.unix_micros(F.col("latest_earlier_sale").cast("timestamp"))
-                       - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1_000_000)).cast("long")
+    seconds = F.timestamp_diff("SECOND", F.col("ts"), F.col("latest_earlier_sale")).cast("long")
     return scanned.withColumn("latest_earlier_sale", latest).where(F.col("latest_earlier_sale") > F.col("ts")).select(
         "ticket_id", "ts", "latest_earlier_sale", seconds.alias("lateness_seconds"),
         round_half_even(seconds / F.lit(3600.0), 2).alias("lateness_hours"))
