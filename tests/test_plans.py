@@ -61,3 +61,31 @@ def test_every_shuffle_of_rows_is_pre_aggregated(spark, sf001, name):
     for i, line in enumerate(lines[:-1]):
         if "Exchange hashpartitioning" in line:
             assert "Aggregate(" in lines[i + 1], f"{name}: shuffle without a map-side aggregate: {line.strip()}"
+
+
+def test_hot_customer_partition_is_split_by_adaptive_execution(spark, sf001):
+    from scoopline.operators import silver as V
+    from scoopline.sources.tables import load_tables
+
+    # Small data and few source files hide the skew; these settings reproduce what a large input looks like:
+    # no broadcast, many map tasks, and partitions measured against a small threshold.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t = load_tables(spark, sf001)
+        df = V.enriched_sales(t.tickets.repartition(16), t.ticket_lines.repartition(16), t.customers, t.weather)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
