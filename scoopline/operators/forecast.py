@@ -2,11 +2,11 @@
 
 A series is a run of monthly rows (year, month, total_sales, tickets) per value
 of ``keys``; ``keys=()`` is the shop's single monthly series. Features and lags
-are window functions per series, the two least-squares fits run per series in
-``applyInPandas`` (a series has one row per month, so every group is small),
-scores are Spark aggregates, and the recursive forecast is an ``aggregate``
-expression that carries the last twelve revenues through the horizon. Nothing
-is collected to the driver.
+are window functions per series; both least-squares fits and their in-sample
+R^2 run in one ``applyInPandas`` call per series (a series has one row per
+month, so every group is small); and the recursive forecast is an
+``aggregate`` expression that carries the last twelve revenues through the
+horizon. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
