@@ -142,8 +142,7 @@ def forecast_tables(t: ShopTables, horizon: int = M.HORIZON) -> tuple[DataFrame,
     The plan is built from the checkpointed forecast, so the models are fitted
     once. Both are complete before anything is written.
     """
-    enriched = V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather)
-    forecast = M.forecast_sales(S.monthly_sales(enriched), horizon=horizon).checkpoint()
+    forecast = M.forecast_sales(S.monthly_sales(V.ticket_calendar(t.tickets)), horizon=horizon).checkpoint()
     plan = M.production_plan(P.product_performance(t.ticket_lines, t.products), forecast,
                              B.basket_summary(B.baskets(t.ticket_lines, t.tickets))).checkpoint()
     return forecast, plan
