@@ -134,6 +134,12 @@ def flavor_temperature_response(spark: SparkSession, source_dir: str) -> DataFra
     return N.flavor_temperature_response(t.tickets, t.ticket_lines, t.weather)
 
 
+def channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, units, lines and share per sales channel."""
+    t = load_tables(spark, source_dir)
+    return N.channel_mix(t.tickets, t.ticket_lines)
+
+
 def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days since each customer's last purchase, with purchases, spend and a recency band."""
     t = load_tables(spark, source_dir)

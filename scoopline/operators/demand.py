@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopline.functions.lookups import flavor_of_product
@@ -81,3 +81,30 @@ def customer_recency(tickets: DataFrame, customers: DataFrame, bands=RECENCY_BAN
         F.coalesce(round_half_even(F.col("_spent").cast("double"), 2), F.lit(0.0)).alias("total_spent"),
         band.alias("recency_band"),
     )
+
+
+def channel_mix(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly revenue, units, lines and revenue share per sales channel, by the month of the ticket's sale.
+
+    Distinct lines whose ticket exists with a timestamp count; channels are
+    taken as stored (null forms its own group). Lines and tickets are both
+    partitioned on ticket_id, so their join needs no further shuffle; the
+    per-month share window runs over the few channel rows of each month.
+    """
+    t = distinct_tickets(tickets, ["ticket_id", "ts"]).where(F.col("ts").isNotNull()).select(
+        "ticket_id", F.year("ts").alias("year"), F.month("ts").alias("month"))
+    per_channel = (
+        distinct_lines(lines, ["quantity", "unit_price", "channel"]).join(t, "ticket_id", "inner")
+        .groupBy("year", "month", "channel")
+        .agg(F.sum(F.coalesce(money("unit_price") * F.col("quantity"), F.lit(0))).alias("_revenue"),
+             F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
+    )
+    month = Window.partitionBy("year", "month")
+    share = F.try_divide(F.col("_revenue").cast("double") * 100.0, F.sum("_revenue").over(month).cast("double"))
+    return per_channel.select(
+        "year", "month", "channel",
+        round_half_even(F.col("_revenue").cast("double"), 2).alias("revenue"),
+        F.col("units").cast("long").alias("units"),
+        F.col("lines").cast("long").alias("lines"),
+        round_half_even(share, 2).alias("revenue_share_pct"),
+    )

@@ -113,3 +113,20 @@ def test_key_violation_count_matches_constraint_rule(spark, sf001):
     total = kv.agg(F.sum("rows")).first()[0]
     viol = Q.constraint_violations({"ticket_lines": t.ticket_lines, "tickets": t.tickets, "products": t.products})
     assert viol["ticket_lines"].where(F.col("rule") == "duplicate_key").count() == total
+
+
+def test_read_mart_filters_one_kind(spark, sf001, scratch):
+    from scoopline.sources.files import read_mart, replace_table
+    replace_table(jobs.period_sales_mart(spark, sf001), f"{scratch}/mart")
+    weekly = read_mart(spark, f"{scratch}/mart", "semanal")
+    assert weekly.count() == jobs.weekly_sales(spark, sf001).count()
+    assert {r.kind for r in weekly.select("kind").distinct().collect()} == {"semanal"}
+
+
+def test_line_detail_preview_keeps_the_first_lines_by_key(spark, sf001):
+    t = load_tables(spark, sf001)
+    full = V.sales_line_detail(t.tickets, t.ticket_lines, t.customers, t.products, t.weather)
+    preview = V.sales_line_detail(t.tickets, t.ticket_lines, t.customers, t.products, t.weather, limit=100).collect()
+    assert len(preview) == 100
+    want = full.orderBy("ticket_id", "product_id", "flavor_id").limit(100).collect()
+    assert [tuple(r) for r in preview] == [tuple(r) for r in want]
