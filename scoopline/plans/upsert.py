@@ -53,7 +53,7 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
     ids = tickets.select("ticket_id")
     counts = line_counts(lines.join(ids, "ticket_id", "left_semi"))
     fresh = enrich_tickets(tickets, counts, customers, weather).withColumn(BUCKET, bucket_of(F.col("ticket_id"), width))
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    touched = [r[0] for r in batch.select(bucket_of(F.col("ticket_id"), width).alias(BUCKET)).distinct().collect()]
     if not touched:
         return
     fresh = fresh.select(*stored_schema().fieldNames())
