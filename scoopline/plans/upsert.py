@@ -44,9 +44,9 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
     """Insert or replace the batch's tickets, by ticket_id, in the table at ``target``.
 
     The list of touched buckets is collected to the driver; it is bounded by
-    the number of buckets, not by the rows. The new content of those buckets is
-    checkpointed before they are overwritten, because it is computed from the
-    rows being replaced.
+    the number of buckets, not by the rows. When the table exists, the new
+    content of those buckets is checkpointed before they are overwritten,
+    because it is computed from the rows being replaced.
     """
     shared_dir(spark)
     tickets = distinct_tickets(batch)
@@ -59,9 +59,8 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
     fresh = fresh.select(*stored_schema().fieldNames())
     if path_exists(spark, target):
         existing = spark.read.schema(stored_schema()).parquet(target).where(F.col(BUCKET).isin(touched))
-        merged = existing.join(ids, "ticket_id", "left_anti").unionByName(fresh)
+        merged = existing.join(ids, "ticket_id", "left_anti").unionByName(fresh).checkpoint()
     else:
         merged = fresh
-    merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
