@@ -15,11 +15,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from scoopline.functions.calendar import month_name, period_month
+from scoopline.functions.money import money
 from scoopline.functions.rounding import round_half_even
 from scoopline.session import shared_dir
+from scoopline.sources.tables import distinct_lines, distinct_tickets
 
 FEATURES = ["t", "sin12", "cos12", "lag1", "lag12"]
 MODELS = [("revenue", "total_sales"), ("tickets", "tickets")]
@@ -289,9 +291,6 @@ def product_monthly_sales(lines: DataFrame, tickets: DataFrame, catalog: DataFra
     Only lines whose ticket exists with a timestamp count. Lines are reduced per
     (product, month, ticket) before the per-month aggregate.
     """
-    from scoopline.functions.money import money
-    from scoopline.sources.tables import distinct_lines, distinct_tickets
-
     known = catalog.where(F.col("flavor").isNotNull() & F.col("category").isNotNull()).select("product_id")
     t = distinct_tickets(tickets, ["ticket_id", "ts"]).where(F.col("ts").isNotNull()).select(
         "ticket_id", F.year("ts").alias("year"), F.month("ts").alias("month"))
