@@ -109,7 +109,7 @@ def wholesale_customers(lines: DataFrame, tickets: DataFrame, customers: DataFra
     on each side. The top-k is a global row_number filter, which Spark plans as
     a bounded take-ordered rather than a full sort.
     """
-    wholesale_ids = lines.where(F.col("channel") == F.lit(channel)).select("ticket_id")
+    wholesale_ids = lines.where(F.col("channel") == F.lit(channel)).select("ticket_id").distinct()
     wt = distinct_tickets(tickets, ["ticket_id", "customer_id", "total"]).join(wholesale_ids, "ticket_id", "left_semi")
     spend = wt.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         money_sum("total").alias("_sum"),

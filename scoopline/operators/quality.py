@@ -44,10 +44,11 @@ def orphan_rows(lines: DataFrame, tickets: DataFrame, products: DataFrame, custo
 
     A null reference is not an orphan. The product check is a broadcast anti
     join against the fixed-size catalog; the ticket and customer checks are
-    shuffle anti joins on their keys.
+    shuffle anti joins on their keys, with the parent keys de-duplicated
+    map-side first so repeated keys cannot load one task.
     """
     dl = distinct_lines(lines, [])
-    ticket_ids = tickets.select("ticket_id")
+    ticket_ids = tickets.select("ticket_id").distinct()
     no_ticket = dl.join(ticket_ids, "ticket_id", "left_anti").select(
         F.lit("ticket_lines").alias("source"), F.lit("ticket").alias("missing"),
         "ticket_id", "product_id", "flavor_id", F.col("ticket_id").alias("ref_id"))
@@ -56,7 +57,7 @@ def orphan_rows(lines: DataFrame, tickets: DataFrame, products: DataFrame, custo
         "ticket_id", "product_id", "flavor_id", F.col("product_id").alias("ref_id"))
     no_customer = (
         distinct_tickets(tickets, ["ticket_id", "customer_id"]).where(F.col("customer_id").isNotNull())
-        .join(customers.select("customer_id"), "customer_id", "left_anti")
+        .join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
         .select(F.lit("tickets").alias("source"), F.lit("customer").alias("missing"), "ticket_id",
                 F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("long").alias("flavor_id"),
                 F.col("customer_id").alias("ref_id"))
