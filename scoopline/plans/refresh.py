@@ -88,7 +88,9 @@ def refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
                    parallel_writes: int = 8) -> dict[str, DataFrame]:
     """Rebuild the three silver tables and eight gold marts from the raw tables.
 
-    The enriched tickets are written once, partitioned by year, and the marts
+    The enriched tickets are written once, partitioned by year and sorted by
+    month and time inside each file (so Parquet statistics skip row groups for
+    month or date filters), and the marts
     that need them read the stored table back instead of recomputing the joins.
     The per-ticket baskets are written once to a work folder for the three
     composition parts. Writes that do not depend on each other run as
@@ -106,7 +108,8 @@ def refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
             return pool.submit(lambda: _written(spark, build(source.result()), path))
 
         enriched = pool.submit(lambda: _written(
-            spark, V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather),
+            spark, V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather)
+            .sortWithinPartitions("year", "month", "ts"),
             f"{silver}/enriched_sales", ["year"]).select(*ENRICHED_COLUMNS))
         basket = write(B.baskets(t.ticket_lines, t.tickets), f"{work}/baskets")
         futures = {
