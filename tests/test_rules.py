@@ -233,3 +233,39 @@ def test_late_tickets_do_not_depend_on_range_count(spark):
     for n in (1, 2, 5):
         got = {(r.ticket_id, r.lateness_seconds) for r in Q.late_tickets(t.tickets, partitions=n).collect()}
         assert got == want
+
+
+def test_recency_bands_at_their_limits(spark):
+    from scoopline.operators import demand as N
+    t = build(spark, customers=CUSTOMERS, tickets=[
+        (1, "2023-12-31 10:00:00", 1, "QR", 10), (2, "2023-12-01 10:00:00", 2, "QR", 20),
+        (3, "2023-10-02 10:00:00", 3, "QR", None), (4, "2023-10-01 10:00:00", 99, "QR", 5),
+        (5, "2023-11-30 10:00:00", None, "QR", 5)])
+    got = {r.customer_id: (r.days_since_last, r.recency_band, r.total_spent)
+           for r in N.customer_recency(t.tickets, t.customers).collect()}
+    assert got == {1: (0, "activo", 10.0), 2: (30, "activo", 20.0), 3: (90, "en riesgo", 0.0),
+                   99: (91, "perdido", 5.0)}
+
+
+def test_channel_shares_per_month(spark):
+    from scoopline.operators import demand as N
+    t = build(spark, products=PRODUCTS, tickets=[(1, "2023-05-01 10:00:00", 1, "QR", 0),
+                                                 (2, "2023-06-01 10:00:00", 1, "QR", 0)],
+              ticket_lines=[(1, 1, 1, 3, 10, "Mayoreo"), (1, 2, 1, 1, 10, "Mostrador"), (1, 2, 1, 1, 10, "Mostrador"),
+                            (2, 1, 1, 1, 5, None), (9, 1, 1, 1, 5, "Mostrador")])
+    got = {(r.month, r.channel): (r.revenue, r.units, r.lines, r.revenue_share_pct)
+           for r in N.channel_mix(t.tickets, t.ticket_lines).collect()}
+    assert got == {(5, "Mayoreo"): (30.0, 3, 1, 75.0), (5, "Mostrador"): (10.0, 1, 1, 25.0),
+                   (6, None): (5.0, 1, 1, 100.0)}
+
+
+def test_flavor_demand_by_weather_band(spark):
+    from scoopline.operators import demand as N
+    t = build(spark, products=PRODUCTS, tickets=[(1, "2023-05-01 10:00:00", 1, "QR", 0),
+                                                 (2, "2023-05-02 10:00:00", 1, "QR", 0),
+                                                 (3, "2023-05-03 10:00:00", 1, "QR", 0)],
+              ticket_lines=[(1, 1, 1, 4, 10, "M"), (2, 6, 1, 2, 10, "M"), (3, 1, 1, 1, 10, "M")],
+              weather=[("2023-05-01", "24.9", 0, None), ("2023-05-02", 21, "0.5", None), ("2023-05-03", None, 0, None)])
+    got = {(r.flavor, r.temp_band, r.rainy): (r.days, r.units, r.avg_daily_units)
+           for r in N.flavor_temperature_response(t.tickets, t.ticket_lines, t.weather).collect()}
+    assert got == {("Vainilla", 20, False): (1, 4, 4.0), ("Chocolate", 20, True): (1, 2, 2.0)}
