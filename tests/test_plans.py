@@ -89,3 +89,19 @@ def test_hot_customer_partition_is_split_by_adaptive_execution(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_year_filter_prunes_the_stored_enriched_table(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from scoopline.operators import silver as V
+    from scoopline.plans.refresh import read_enriched
+    from scoopline.sources.files import replace_table
+    from scoopline.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    replace_table(V.enriched_sales(t.tickets, t.ticket_lines, t.customers, t.weather), f"{scratch}/e", ["year"])
+    text = plan(read_enriched(spark, f"{scratch}/e").where(F.col("year") == 2023).select("ticket_id", "total"))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(year" in scan and "(year" in scan and "= 2023)" in scan
+    assert "ReadSchema: struct<ticket_id:bigint,total:double>" in scan
