@@ -24,7 +24,7 @@ from scoopline.operators import silver as V
 from scoopline.operators import staffing as O
 from scoopline.plans import refresh as R
 from scoopline.plans import upsert as U
-from scoopline.session import new_run_dir
+from scoopline.session import is_folder, new_run_dir
 from scoopline.sources.tables import ShopTables, load_tables
 from scoopline.streaming import daily_revenue as DR
 from scoopline.streaming import ingest as I
@@ -564,12 +564,20 @@ def sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return U.read_merged(spark, target)
 
 
+def _stream_input(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream ``table`` from and the file name to look for, if the table is a single file."""
+    name = f"{table}.parquet"
+    return (f"{source_dir}/{name}", None) if is_folder(spark, f"{source_dir}/{name}") else (source_dir, name)
+
+
 def streaming_ticket_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream tickets and lines into the enriched table until all input is consumed; return the table."""
     t = load_tables(spark, source_dir)
     state = new_run_dir(spark, "ingest")
-    query = I.start_ticket_ingest(spark, source_dir, source_dir, t.customers, t.weather, state,
-                                  ticket_files="tickets.parquet", line_files="ticket_lines.parquet")
+    tickets_dir, ticket_files = _stream_input(spark, source_dir, "tickets")
+    lines_dir, line_files = _stream_input(spark, source_dir, "ticket_lines")
+    query = I.start_ticket_ingest(spark, tickets_dir, lines_dir, t.customers, t.weather, state,
+                                  ticket_files=ticket_files, line_files=line_files)
     query.awaitTermination()
     return I.read_ingested(spark, state)
 
@@ -577,6 +585,7 @@ def streaming_ticket_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream tickets into per-date revenue until all input is consumed; return the daily table."""
     state = new_run_dir(spark, "daily")
-    query = DR.start_daily_revenue(spark, source_dir, state, file_pattern="tickets.parquet")
+    tickets_dir, ticket_files = _stream_input(spark, source_dir, "tickets")
+    query = DR.start_daily_revenue(spark, tickets_dir, state, file_pattern=ticket_files)
     query.awaitTermination()
     return DR.read_daily_revenue(spark, state)

@@ -116,20 +116,22 @@ def violation_counts(violations: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def late_tickets(tickets: DataFrame, partitions: int | None = None) -> DataFrame:
+# Ticket ids per range of the running maximum.
+ARRIVAL_RANGE = 100_000
+
+
+def late_tickets(tickets: DataFrame, width: int = ARRIVAL_RANGE) -> DataFrame:
     """Tickets that reached the back office after a later-sold ticket, and by how much.
 
     Arrival order is ticket_id order. A ticket is late when some ticket with a
     smaller id was sold after it; its lateness is the latest such sale time
     minus its own. The running maximum over arrival order is a distributed
-    prefix scan: tickets are range-partitioned on ticket_id, each range takes
-    its own running maximum, and the maxima of all earlier ranges (one row per
-    range, a bounded table) are carried in, so no window holds all tickets.
+    prefix scan: each range of ``width`` ticket ids takes its own running
+    maximum, and the maxima of all earlier ranges (one row per range) are
+    carried in, so no window holds all tickets.
     """
-    spark = tickets.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = distinct_tickets(tickets, ["ticket_id", "ts"]).where(F.col("ts").isNotNull())
-    ranged = t.repartitionByRange(n, "ticket_id").withColumn("_range", F.spark_partition_id())
+    ranged = t.withColumn("_range", F.floor(F.col("ticket_id") / width))
     per_range = ranged.groupBy("_range").agg(F.max("ts").alias("_range_max"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select("_range", F.max("_range_max").over(before).alias("_carry"))

@@ -22,6 +22,8 @@ from scoopline.sources.tables import distinct_tickets
 
 BUCKET_WIDTH = 1_000_000
 BUCKET = "bucket"
+# Files that a write leaves per bucket at most.
+SLICES = 4
 
 
 def bucket_of(ticket_id: F.Column, width: int = BUCKET_WIDTH) -> F.Column:
@@ -29,13 +31,20 @@ def bucket_of(ticket_id: F.Column, width: int = BUCKET_WIDTH) -> F.Column:
     return F.floor(ticket_id / F.lit(width)).cast("long")
 
 
+def in_buckets(rows: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
+    """``rows`` grouped for a write by bucket: a few slices of ticket ids per bucket, so few files."""
+    return rows.repartition(BUCKET, F.floor(F.col("ticket_id") * SLICES / F.lit(width)))
+
+
 def stored_schema() -> StructType:
     """Schema of the stored table: the enriched columns plus the bucket."""
     return StructType(list(ENRICHED_SCHEMA.fields)).add(BUCKET, LongType())
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The merged enriched table, in its column order."""
+    """The merged enriched table, in its column order; empty before the first merge."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], stored_schema()).select(*ENRICHED_COLUMNS)
     return spark.read.schema(stored_schema()).parquet(target).select(*ENRICHED_COLUMNS)
 
 
@@ -62,5 +71,5 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
         merged = existing.join(ids, "ticket_id", "left_anti").unionByName(fresh).checkpoint()
     else:
         merged = fresh
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (in_buckets(merged, width).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))

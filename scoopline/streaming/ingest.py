@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructType
 
 from scoopline.operators.silver import ENRICHED_COLUMNS, enrich_tickets, line_counts
 from scoopline.session import path_exists
-from scoopline.plans.upsert import BUCKET, BUCKET_WIDTH, bucket_of, stored_schema
+from scoopline.plans.upsert import BUCKET, BUCKET_WIDTH, bucket_of, in_buckets, stored_schema
 from scoopline.sources.schemas import TICKET_LINES, TICKETS
 from scoopline.sources.tables import distinct_tickets
 
@@ -58,7 +58,7 @@ class EnrichedSalesSink:
         self.enriched = f"{state_dir}/enriched"
 
     def _append(self, rows: DataFrame, path: str) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (in_buckets(rows, self.width).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, "batch_id").parquet(path))
 
     def _read(self, spark: SparkSession, path: str, schema: StructType, buckets: list[int]) -> DataFrame:
@@ -81,7 +81,7 @@ class EnrichedSalesSink:
             all_tickets = distinct_tickets(self._read(spark, self.tickets_log, TICKETS, touched).drop("batch_id"))
             all_lines = self._read(spark, self.lines_log, TICKET_LINES, touched)
             enriched = enrich_tickets(all_tickets.drop(BUCKET), line_counts(all_lines), self.customers, self.weather)
-            (enriched.withColumn(BUCKET, bucket_of(F.col("ticket_id"), self.width))
+            (in_buckets(enriched.withColumn(BUCKET, bucket_of(F.col("ticket_id"), self.width)), self.width)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.enriched))
         finally:
@@ -115,5 +115,7 @@ def start_ticket_ingest(spark: SparkSession, tickets_path: str, lines_path: str,
 
 
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The enriched table the stream keeps, in its column order."""
+    """The enriched table the stream keeps, in its column order; empty before the first batch with rows."""
+    if not path_exists(spark, f"{state_dir}/enriched"):
+        return spark.createDataFrame([], stored_schema()).select(*ENRICHED_COLUMNS)
     return spark.read.schema(stored_schema()).parquet(f"{state_dir}/enriched").select(*ENRICHED_COLUMNS)

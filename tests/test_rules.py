@@ -223,15 +223,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
     assert sorted(S.monthly_sales(enriched(shuffled)).collect()) == base
 
 
-def test_late_tickets_do_not_depend_on_range_count(spark):
+def test_late_tickets_do_not_depend_on_range_width(spark):
     rows = [(1, "2023-05-01 10:00:00", 1, "QR", 1), (2, "2023-05-03 10:00:00", 1, "QR", 1),
             (3, "2023-05-02 09:00:00", 1, "QR", 1), (4, "2023-05-04 10:00:00", 1, "QR", 1),
             (5, "2023-05-01 10:00:00", 1, "QR", 1), (5, "2023-05-01 10:00:00", 1, "QR", 1),
             (6, None, 1, "QR", 1), (7, "2023-05-05 10:00:00", 1, "QR", 1)]
     t = build(spark, tickets=rows)
     want = {(3, 25 * 3600), (5, 3 * 24 * 3600)}
-    for n in (1, 2, 5):
-        got = {(r.ticket_id, r.lateness_seconds) for r in Q.late_tickets(t.tickets, partitions=n).collect()}
+    for width in (1, 3, 100):
+        got = {(r.ticket_id, r.lateness_seconds) for r in Q.late_tickets(t.tickets, width).collect()}
         assert got == want
 
 

@@ -71,16 +71,33 @@ def test_ingest_batch_replay_is_harmless(spark, sf001, scratch):
     assert len(first) == t.tickets.select("ticket_id").distinct().count()
 
 
+def daily_revenue(spark, sf001):
+    daily = S.daily_sales(load_tables(spark, sf001).tickets)
+    return daily.select("sale_date", F.col("tickets").cast("long"),
+                        F.coalesce(round_half_even(F.col("_sum").cast("double"), 2), F.lit(0.0)).alias("revenue"))
+
+
 def test_daily_revenue_with_late_and_resent_tickets(spark, sf001, scratch):
     folder = f"{scratch}/in"
     split_files(f"{sf001}/tickets.parquet", folder, 8)
     state = f"{scratch}/state"
     q = DR.start_daily_revenue(spark, folder, state, max_files_per_trigger=2)
     q.awaitTermination()
-    want = S.daily_sales(load_tables(spark, sf001).tickets)
-    want = want.select("sale_date", F.col("tickets").cast("long"),
-                       F.coalesce(round_half_even(F.col("_sum").cast("double"), 2), F.lit(0.0)).alias("revenue"))
+    want = daily_revenue(spark, sf001)
     assert rows(DR.read_daily_revenue(spark, state)) == rows(want)
     q = DR.start_daily_revenue(spark, folder, state, max_files_per_trigger=2)
     q.awaitTermination()
     assert rows(DR.read_daily_revenue(spark, state)) == rows(want)
+
+
+def test_streaming_jobs_read_tables_stored_as_folders(spark, sf001, scratch):
+    from scoopline import jobs
+    source = f"{scratch}/tables"
+    os.makedirs(source)
+    for name in os.listdir(sf001):
+        if name not in ("tickets.parquet", "ticket_lines.parquet"):
+            os.symlink(f"{sf001}/{name}", f"{source}/{name}")
+    for name in ("tickets.parquet", "ticket_lines.parquet"):
+        split_files(f"{sf001}/{name}", f"{source}/{name}", 3)
+    assert rows(jobs.streaming_daily_revenue(spark, source)) == rows(daily_revenue(spark, sf001))
+    assert jobs.streaming_ticket_ingest(spark, source).count() == jobs.enriched_sales(spark, sf001).count()
