@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +50,37 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
     }
 
 
+def _within(ts: Column, first: dt.date, last: dt.date) -> Column:
+    return ts.between(F.lit(f"{first} 00:00:00").cast("timestamp_ntz"),
+                      F.lit(f"{last} 23:59:59.999999").cast("timestamp_ntz"))
+
+
+def in_year(ts: Column, year: int) -> Column:
+    """Whether the wall-clock ``ts`` falls in ``year``, as a range that a scan can use."""
+    return _within(ts, dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
+def in_week(ts: Column, period: str) -> Column:
+    """Whether :func:`period_week` labels ``ts`` as ``period``, as ranges that a scan can use.
+
+    The days of a label may lie apart: 2024-W01 holds 1 to 7 January and 30 and
+    31 December 2024. A text that isn't such a label matches nothing.
+    """
+    if not re.fullmatch(r"[1-9][0-9]{3}-W[0-9]{2}", period):
+        return F.lit(False)
+    year, week = int(period[:4]), int(period[6:])
+    first = dt.date(year, 1, 1).toordinal()
+    ranges: list[list[dt.date]] = []
+    for day in map(dt.date.fromordinal, range(first, dt.date(year, 12, 31).toordinal() + 1)):
+        if day.isocalendar().week != week:
+            continue
+        if ranges and day.toordinal() == ranges[-1][1].toordinal() + 1:
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    return reduce(or_, (_within(ts, *r) for r in ranges)) if ranges else F.lit(False)
+
+
 def period_month(year: Column, month: Column) -> Column:
     """Label 'YYYY-MM'."""
     return F.format_string("%d-%02d", year, month)

@@ -1,17 +1,21 @@
 """Ready-to-run queries: each takes a session and the folder of the six raw tables.
 
 Every function reads ``<source_dir>/<table>.parquet`` with the declared schemas
-and returns a lazy DataFrame; nothing runs until the caller acts on it. The
-functions compose the operators in ``scoopline.operators`` and are what a
+and returns a DataFrame. The plain queries are lazy; the forecasts and the jobs
+that write tables run when called. The functions compose the operators in ``scoopline.operators`` and are what a
 scheduler or notebook calls. Jobs that write tables live in
 ``scoopline.plans`` and ``scoopline.streaming``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoopline.functions.calendar import in_week, in_year
+
 from scoopline.operators import baskets as B
 from scoopline.operators import calendar as C
 from scoopline.operators import dashboard as D
@@ -24,8 +28,8 @@ from scoopline.operators import silver as V
 from scoopline.operators import staffing as O
 from scoopline.plans import refresh as R
 from scoopline.plans import upsert as U
-from scoopline.session import is_folder, new_run_dir
-from scoopline.sources.tables import ShopTables, load_tables
+from scoopline.session import is_folder, new_run_dir, shared_dir
+from scoopline.sources.tables import ShopTables, distinct_tickets, load_tables
 from scoopline.streaming import daily_revenue as DR
 from scoopline.streaming import ingest as I
 
@@ -100,7 +104,7 @@ def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _segments(t: ShopTables) -> DataFrame:
-    return S.segment_performance(_enriched(t), t.customers)
+    return S.segment_performance(distinct_tickets(t.tickets, ["customer_id", "total"]), t.customers)
 
 
 def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,12 +327,8 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast per customer segment's monthly series."""
-    e = _enriched(load_tables(spark, source_dir))
-    monthly = S.sales_stats(
-        e.where(F.col("ts").isNotNull() & F.col("customer_segment").isNotNull())
-        .withColumnRenamed("customer_segment", "segment"),
-        ["segment", "year", "month"],
-    )
+    t = load_tables(spark, source_dir)
+    monthly = S.segment_stats(_calendar(t).where(F.col("ts").isNotNull()), t.customers, ["year", "month"])
     return M.forecast_sales(monthly, keys=["segment"])
 
 
@@ -353,21 +353,34 @@ def top_production(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.top_production(_plan(load_tables(spark, source_dir)))
 
 
-# Dashboard cards.
+# Dashboard cards. Copies of a ticket share its time, so tickets are chosen by time before copies are removed.
+
+def _sold(t: ShopTables, when: Column) -> ShopTables:
+    return replace(t, tickets=t.tickets.where(when))
+
+
+def _one_week(spark: SparkSession, source_dir: str, period: str) -> DataFrame:
+    return _weekly(_sold(load_tables(spark, source_dir), in_week(F.col("ts"), period)))
+
+
+def _months(spark: SparkSession, source_dir: str, year: int | None) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return _monthly(t if year is None else _sold(t, in_year(F.col("ts"), year)))
+
 
 def week_revenue(spark: SparkSession, source_dir: str, period: str = D.DEFAULT_WEEK) -> DataFrame:
     """Revenue of one week."""
-    return D.week_revenue(_weekly(load_tables(spark, source_dir)), period)
+    return D.week_revenue(_one_week(spark, source_dir, period), period)
 
 
 def week_avg_ticket(spark: SparkSession, source_dir: str, period: str = D.DEFAULT_WEEK) -> DataFrame:
     """Average ticket of one week."""
-    return D.week_avg_ticket(_weekly(load_tables(spark, source_dir)), period)
+    return D.week_avg_ticket(_one_week(spark, source_dir, period), period)
 
 
 def week_tickets(spark: SparkSession, source_dir: str, period: str = D.DEFAULT_WEEK) -> DataFrame:
     """Tickets of one week."""
-    return D.week_tickets(_weekly(load_tables(spark, source_dir)), period)
+    return D.week_tickets(_one_week(spark, source_dir, period), period)
 
 
 def _profiles(t: ShopTables) -> DataFrame:
@@ -411,7 +424,7 @@ def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_tickets(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Tickets per month."""
-    return D.monthly_tickets(_monthly(load_tables(spark, source_dir)), year)
+    return D.monthly_tickets(_months(spark, source_dir, year), year)
 
 
 def shift_workload(spark: SparkSession, source_dir: str, shift: str | None = None) -> DataFrame:
@@ -421,7 +434,7 @@ def shift_workload(spark: SparkSession, source_dir: str, shift: str | None = Non
 
 def monthly_revenue(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Revenue per month and year."""
-    return D.monthly_revenue(_monthly(load_tables(spark, source_dir)), year)
+    return D.monthly_revenue(_months(spark, source_dir, year), year)
 
 
 def avg_tickets_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -520,32 +533,36 @@ def production_by_flavor(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.production_by_flavor(_plan(load_tables(spark, source_dir)))
 
 
-# Jobs that write tables. Each run writes under a fresh folder inside the shared
-# folder the session names in spark.checkpoint.dir and reports what it wrote.
+# Jobs that write tables. They keep one lake inside the shared folder the session
+# names in spark.checkpoint.dir; every run replaces the tables it writes there.
+
+def _lake(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/lake"
+
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the six raw tables and report rows per table."""
-    return R.bronze_load(spark, source_dir, new_run_dir(spark, "lake"))
+    return R.bronze_load(spark, source_dir, _lake(spark))
 
 
 def etl_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver tables and gold marts and report rows per table."""
-    return R.etl_refresh(spark, source_dir, new_run_dir(spark, "lake"))
+    return R.etl_refresh(spark, source_dir, _lake(spark))
 
 
 def forecast_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the forecast and the production plan and report their rows."""
-    return R.forecast_refresh(spark, source_dir, new_run_dir(spark, "lake"))
+    return R.forecast_refresh(spark, source_dir, _lake(spark))
 
 
 def mart_document_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export silver, gold and forecast tables as JSON documents and report documents per table."""
-    return R.mart_document_export(spark, source_dir, new_run_dir(spark, "lake"))
+    return R.mart_document_export(spark, source_dir, _lake(spark))
 
 
 def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine key violations and count them per table and rule."""
-    return R.constraint_check(spark, source_dir, new_run_dir(spark, "lake"))
+    return R.constraint_check(spark, source_dir, _lake(spark))
 
 
 def sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ from scoopline.operators.union import tagged_union
 from scoopline.sources.tables import distinct_tickets
 
 
+def _customer_sums(tickets: DataFrame, keys: list[str]) -> DataFrame:
+    return tickets.groupBy(*keys, "customer_id").agg(
+        money_sum("total").alias("_sum"),
+        F.count(money("total")).alias("_n"),
+        F.count(F.lit(1)).alias("_tickets"),
+    )
+
+
 def sales_stats(enriched: DataFrame, keys: list[str]) -> DataFrame:
     """Revenue, tickets, mean ticket and distinct customers per ``keys``.
 
@@ -22,11 +30,22 @@ def sales_stats(enriched: DataFrame, keys: list[str]) -> DataFrame:
     one distinct aggregate would shuffle on ``keys`` alone and use only as many
     reducers as there are months or segments.
     """
-    per_customer = enriched.groupBy(*keys, "customer_id").agg(
-        money_sum("total").alias("_sum"),
-        F.count(money("total")).alias("_n"),
-        F.count(F.lit(1)).alias("_tickets"),
-    )
+    return _stats_of_customers(_customer_sums(enriched, keys), keys)
+
+
+def segment_stats(tickets: DataFrame, customers: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """:func:`sales_stats` per customer segment and ``keys``, for tickets of customers with a segment.
+
+    Tickets are summed per customer first, so the join has one row per customer
+    and ``keys`` however many tickets the walk-in account holds.
+    """
+    keys = keys or []
+    segments = customers.where(F.col("segment").isNotNull()).select("customer_id", "segment")
+    sums = _customer_sums(tickets.where(F.col("customer_id").isNotNull()), keys)
+    return _stats_of_customers(sums.join(segments, "customer_id"), ["segment", *keys])
+
+
+def _stats_of_customers(per_customer: DataFrame, keys: list[str]) -> DataFrame:
     totals = per_customer.groupBy(*keys).agg(
         F.sum("_sum").alias("_sum"),
         F.sum("_n").alias("_n"),
@@ -85,21 +104,25 @@ def hourly_traffic(enriched: DataFrame) -> DataFrame:
     The divisor is the number of distinct dates of that weekday with any ticket.
     Cells with no tickets are not filled in. Labels compare each cell's rounded
     average with the 0.75 and 0.5 quantiles over all cells; the cells are at
-    most 24 x 7, so the quantile window over them is bounded.
+    most 24 x 7, so the quantile window over them is bounded. Tickets are read
+    once: they are counted per date and hour, and each date counts as a selling
+    day in the cell of its first hour.
     """
-    e = enriched.where(F.col("ts").isNotNull())
-    cells = e.groupBy("hour", "weekday", "day_name").agg(
-        F.count(F.lit(1)).alias("total_tickets"),
-        money_sum("total").alias("_sum"),
-        money_mean("total").alias("_mean"),
-    )
-    selling_days = (
-        e.groupBy("weekday", F.to_date("ts").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("weekday").agg(F.count(F.lit(1)).alias("_days"))
+    per_hour = enriched.where(F.col("ts").isNotNull()).groupBy(
+        F.to_date("ts").alias("_date"), "hour", "weekday", "day_name").agg(
+            F.count(F.lit(1)).alias("_tickets"),
+            money_sum("total").alias("_sum"),
+            F.count(money("total")).alias("_n"),
+        )
+    opens = F.row_number().over(Window.partitionBy("_date").orderBy("hour")) == 1
+    cells = per_hour.withColumn("_opens", opens.cast("long")).groupBy("hour", "weekday", "day_name").agg(
+        F.sum("_tickets").alias("total_tickets"),
+        F.sum("_sum").alias("_sum"),
+        F.sum("_n").alias("_n"),
+        F.sum("_opens").alias("_opens"),
     )
-    joined = cells.join(F.broadcast(selling_days), "weekday", "left")
-    avg = round_half_even(F.col("total_tickets") / F.col("_days"), 2)
-    with_avg = joined.withColumn("avg_tickets", avg)
+    days = F.sum("_opens").over(Window.partitionBy("weekday"))
+    with_avg = cells.withColumn("avg_tickets", round_half_even(F.col("total_tickets") / days, 2))
     everything = Window.partitionBy()
     p75 = F.percentile("avg_tickets", 0.75).over(everything)
     p50 = F.percentile("avg_tickets", 0.5).over(everything)
@@ -112,22 +135,19 @@ def hourly_traffic(enriched: DataFrame) -> DataFrame:
             "hour", "weekday", "day_name", "avg_tickets",
             F.col("total_tickets").cast("long").alias("total_tickets"),
             round_half_even(F.col("_sum").cast("double"), 2).alias("total_revenue"),
-            round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
+            round_half_even(F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")), 2).alias("avg_ticket"),
             label.alias("classification"),
         )
     )
 
 
-def segment_performance(enriched: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales per customer segment with its revenue share and profile figures.
+def segment_performance(tickets: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales per customer segment with its revenue share and profile figures, over distinct tickets.
 
     Segments are compared as stored. Shares are over the segments returned, from
     unrounded sums; the window runs over one row per segment.
     """
-    stats = sales_stats(
-        enriched.where(F.col("customer_segment").isNotNull()).withColumnRenamed("customer_segment", "segment"),
-        ["segment"],
-    )
+    stats = segment_stats(tickets, customers)
     profile = customers.where(F.col("segment").isNotNull()).groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         money_mean("profile_avg_ticket").alias("_profile_mean"),

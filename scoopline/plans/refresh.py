@@ -22,7 +22,7 @@ from scoopline.operators import staffing as O
 from scoopline.operators.silver import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from scoopline.session import shared_dir
 from scoopline.sources.jdbc import read_jdbc
-from scoopline.sources.files import count_documents, replace_table, write_documents
+from scoopline.sources.files import count_documents, current_version, replace_table, write_documents
 from scoopline.sources.schemas import LOAD_ORDER
 from scoopline.sources.tables import ShopTables, load_tables, read_table
 
@@ -32,13 +32,12 @@ ETL_TABLES = ["enriched_sales", "product_catalog", "customer_profiles", "period_
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table.
+    """Replace the table at ``path`` with ``df`` and return what was stored, whatever later runs write.
 
     The stored table is read with the written schema, so an empty table reads
     back as empty rather than failing schema inference.
     """
-    replace_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(replace_table(df, path, partition_by))
 
 
 def _counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -81,7 +80,7 @@ def jdbc_extract(spark: SparkSession, url: str, properties: dict[str, str], lake
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """The stored enriched table in its column order (it is partitioned by year)."""
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(current_version(spark, path)).select(*ENRICHED_COLUMNS)
 
 
 def refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
@@ -183,8 +182,7 @@ def mart_document_export(spark: SparkSession, source_dir: str, lake_dir: str) ->
     tables.update(forecast_refresh_tables(spark, source_dir, lake_dir))
     counts = []
     for name, df in tables.items():
-        target = f"{lake_dir}/documents/{name}"
-        write_documents(df, target)
+        target = write_documents(df, f"{lake_dir}/documents/{name}")
         counts.append(count_documents(spark, target).select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 

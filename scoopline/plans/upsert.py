@@ -55,12 +55,14 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
     The list of touched buckets is collected to the driver; it is bounded by
     the number of buckets, not by the rows. When the table exists, the new
     content of those buckets is checkpointed before they are overwritten,
-    because it is computed from the rows being replaced.
+    because it is computed from the rows being replaced. Lines are read for the
+    batch's range of ticket ids, which the scan can skip by.
     """
     shared_dir(spark)
     tickets = distinct_tickets(batch)
     ids = tickets.select("ticket_id")
-    counts = line_counts(lines.join(ids, "ticket_id", "left_semi"))
+    low, high = batch.agg(F.min("ticket_id"), F.max("ticket_id")).first()
+    counts = line_counts(lines.where(F.col("ticket_id").between(low, high)))
     fresh = enrich_tickets(tickets, counts, customers, weather).withColumn(BUCKET, bucket_of(F.col("ticket_id"), width))
     touched = [r[0] for r in batch.select(bucket_of(F.col("ticket_id"), width).alias(BUCKET)).distinct().collect()]
     if not touched:

@@ -105,3 +105,15 @@ def test_year_filter_prunes_the_stored_enriched_table(spark, sf001, scratch):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(year" in scan and "(year" in scan and "= 2023)" in scan
     assert "ReadSchema: struct<ticket_id:bigint,total:double>" in scan
+
+
+@pytest.mark.parametrize("name,choice", [("week_revenue", {}), ("monthly_revenue", {"year": 2023})])
+def test_time_filters_reach_the_ticket_scan(spark, sf001, name, choice):
+    text = plan(getattr(jobs, name)(spark, sf001, **choice))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThanOrEqual(ts," in scan and "LessThanOrEqual(ts," in scan
+
+
+def test_segments_read_no_lines_and_join_one_row_per_customer(spark, sf001):
+    text = plan(jobs.segment_performance(spark, sf001))
+    assert "ticket_lines.parquet" not in text and "product_id" not in text

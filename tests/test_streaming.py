@@ -101,3 +101,16 @@ def test_streaming_jobs_read_tables_stored_as_folders(spark, sf001, scratch):
         split_files(f"{sf001}/{name}", f"{source}/{name}", 3)
     assert rows(jobs.streaming_daily_revenue(spark, source)) == rows(daily_revenue(spark, sf001))
     assert jobs.streaming_ticket_ingest(spark, source).count() == jobs.enriched_sales(spark, sf001).count()
+
+
+def test_daily_revenue_of_shuffled_files_across_a_restart(spark, sf001, scratch):
+    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+    load_tables(spark, sf001).tickets.orderBy(F.xxhash64("ticket_id")).coalesce(1).write.parquet(f"{scratch}/one")
+    one = next(f"{scratch}/one/{n}" for n in os.listdir(f"{scratch}/one") if n.endswith(".parquet"))
+    names = [os.path.basename(p) for p in split_files(one, staged, 4)]
+    os.makedirs(folder)
+    for part in (names[:2], names[2:]):
+        for name in part:
+            os.link(f"{staged}/{name}", f"{folder}/{name}")
+        DR.start_daily_revenue(spark, folder, f"{scratch}/state", max_files_per_trigger=1).awaitTermination()
+    assert rows(DR.read_daily_revenue(spark, f"{scratch}/state")) == rows(daily_revenue(spark, sf001))

@@ -12,7 +12,7 @@ from scoopline.operators import quality as Q
 from scoopline.operators import silver as V
 from scoopline.plans import refresh as R
 from scoopline.plans import upsert as U
-from scoopline.sources.files import read_csv, write_csv
+from scoopline.sources.files import current_version, read_csv, read_mart, write_csv
 from scoopline.sources.schemas import TICKETS
 from scoopline.sources.tables import load_tables
 
@@ -27,17 +27,17 @@ def test_bronze_load_counts_every_stored_row(spark, sf001, scratch):
     assert counts == census
     again = {r.table_name: r.row_count for r in R.bronze_load(spark, sf001, scratch).collect()}
     assert again == counts
-    stored = spark.read.parquet(f"{scratch}/bronze/tickets")
+    stored = read_mart(spark, f"{scratch}/bronze/tickets")
     assert stored.columns == ["ticket_id", "ts", "customer_id", "payment_method", "total"]
 
 
 def test_etl_refresh_twice_writes_identical_tables(spark, sf001, scratch):
     first = {r.table_name: r.row_count for r in R.etl_refresh(spark, sf001, scratch).collect()}
     assert len(first) == 11
-    snapshot = rows(spark.read.parquet(f"{scratch}/gold/product_performance"))
+    snapshot = rows(read_mart(spark, f"{scratch}/gold/product_performance"))
     second = {r.table_name: r.row_count for r in R.etl_refresh(spark, sf001, scratch).collect()}
     assert first == second
-    assert rows(spark.read.parquet(f"{scratch}/gold/product_performance")) == snapshot
+    assert rows(read_mart(spark, f"{scratch}/gold/product_performance")) == snapshot
     assert first["enriched_sales"] == jobs.enriched_sales(spark, sf001).count()
     stored = R.read_enriched(spark, f"{scratch}/silver/enriched_sales")
     assert rows(stored) == rows(jobs.enriched_sales(spark, sf001))
@@ -63,12 +63,12 @@ def test_document_export_keeps_nesting_and_drops_nulls(spark, sf001, scratch):
     counts = {r.table_name: r.row_count for r in R.mart_document_export(spark, sf001, scratch).collect()}
     assert len(counts) == 13
     assert counts["customer_profiles"] == jobs.customer_profiles(spark, sf001).count()
-    first = sorted(glob.glob(f"{scratch}/documents/customer_profiles/*.json"))[0]
+    first = sorted(glob.glob(f"{scratch}/documents/customer_profiles/*/*.json"))[0]
     doc = json.loads(open(first).readline())
     assert isinstance(doc["summary"], dict) and "total_spent" in doc["summary"]
-    plan = sorted(glob.glob(f"{scratch}/documents/production_plan/*.json"))[0]
+    plan = sorted(glob.glob(f"{scratch}/documents/production_plan/*/*.json"))[0]
     assert isinstance(json.loads(open(plan).readline())["basis"], dict)
-    for line in open(sorted(glob.glob(f"{scratch}/documents/wholesale_mart/*.json"))[0]):
+    for line in open(sorted(glob.glob(f"{scratch}/documents/wholesale_mart/*/*.json"))[0]):
         assert None not in json.loads(line).values()
 
 
@@ -83,7 +83,7 @@ def test_constraint_check_quarantines_violations(spark, sf001, scratch):
     expected_orphans = lines.join(orphan.select("ticket_id", "product_id", "flavor_id").distinct(),
                                   ["ticket_id", "product_id", "flavor_id"], "left_semi").count()
     assert counts[("ticket_lines", "orphan")] == expected_orphans
-    stored = spark.read.parquet(f"{scratch}/quarantine/ticket_lines")
+    stored = read_mart(spark, f"{scratch}/quarantine/ticket_lines")
     assert stored.where(F.col("rule") == "orphan").count() == expected_orphans
 
 
@@ -116,7 +116,7 @@ def test_key_violation_count_matches_constraint_rule(spark, sf001):
 
 
 def test_read_mart_filters_one_kind(spark, sf001, scratch):
-    from scoopline.sources.files import read_mart, replace_table
+    from scoopline.sources.files import replace_table
     replace_table(jobs.period_sales_mart(spark, sf001), f"{scratch}/mart")
     weekly = read_mart(spark, f"{scratch}/mart", "semanal")
     assert weekly.count() == jobs.weekly_sales(spark, sf001).count()
@@ -130,3 +130,40 @@ def test_line_detail_preview_keeps_the_first_lines_by_key(spark, sf001):
     assert len(preview) == 100
     want = full.orderBy("ticket_id", "product_id", "flavor_id").limit(100).collect()
     assert [tuple(r) for r in preview] == [tuple(r) for r in want]
+
+
+def test_a_smaller_load_leaves_no_old_rows_and_old_counts_stay(spark, sf001, scratch):
+    small = f"{scratch}/small"
+    for name, df in load_tables(spark, sf001).as_dict().items():
+        df.limit(5).write.parquet(f"{small}/{name}.parquet")
+    first = jobs.bronze_load(spark, sf001)
+    before = rows(first)
+    assert {r.row_count for r in jobs.bronze_load(spark, small).collect()} == {5}
+    assert read_mart(spark, f"{jobs._lake(spark)}/bronze/tickets").count() == 5
+    assert rows(first) == before
+
+
+def test_an_unfinished_version_is_not_the_table(spark, scratch):
+    from scoopline.sources.files import replace_table
+    kept = replace_table(spark.range(3), f"{scratch}/t")
+    os.makedirs(f"{scratch}/t/version-99999999999999999999-00000000")
+    assert current_version(spark, f"{scratch}/t").endswith(kept)
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, f"{scratch}/none")
+
+
+def test_stored_cards_equal_the_cards_over_raw_tables(spark, sf001, scratch):
+    from scoopline.plans.cards import CARDS, stored_card
+    R.etl_refresh(spark, sf001, scratch)
+    R.forecast_refresh(spark, sf001, scratch)
+    for name, (_, table, _) in CARDS.items():
+        stored = stored_card(spark, scratch, name)
+        if table.startswith("forecast/"):
+            assert stored.count() > 0, name
+            continue
+        raw = getattr(jobs, name)(spark, sf001)
+        assert stored.columns == raw.columns, name
+        assert sorted(map(str, stored.collect())) == sorted(map(str, raw.collect())), name
+    plan = stored_card(spark, scratch, "week_revenue", period="2023-W10")
+    assert plan.first() == jobs.week_revenue(spark, sf001, "2023-W10").first()
+    assert not [f for f in plan.inputFiles() if "tickets" in f]
