@@ -82,8 +82,8 @@ def enrich_tickets(tickets: DataFrame, counts: DataFrame, customers: DataFrame,
 
     All three joins are left joins, so every ticket stays. Missing temperature
     and precipitation become 0 and a missing holiday ''. Customer columns stay
-    null when no customer matches. Anonymous tickets (null customer) skip the
-    customer shuffle.
+    null when no customer matches. Anonymous tickets (null customer) are spread
+    over all partitions of the customer join.
     """
     parts = calendar_parts(F.col("ts"))
     with_counts = tickets.join(counts, "ticket_id", "left")
