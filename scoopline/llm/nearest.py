@@ -3,7 +3,7 @@
 Vectors are dealt into blocks. Each block keeps, per dimension, its vectors
 sorted by that component. A query walks all lists at once from the end that its
 own component favours, scores every vector it meets, and stops when no vector
-further down any list could still reach its k-th best score. The k best of each
+further down any list could still reach its k-th best score, or none is left. The k best of each
 block are then merged. Components are integers, so scores and ties are exact.
 
 Queries are dealt into groups as well, and every pair of query group and block
@@ -44,24 +44,25 @@ class SortedLists:
         if not used.size:
             chosen = np.sort(self.ids[self.ids != query_id])[:k]
             return [(0, int(i)) for i in chosen]
-        lists = np.where(query[used] > 0, self.order[::-1, used], self.order[:, used])
+        rising = query[used] > 0
         met = np.zeros(rows, dtype=bool)
         best: list[tuple[int, int]] = []
         depth, step = 0, STEP
         while depth < rows:
-            fresh = np.unique(lists[depth:depth + step])
-            fresh = fresh[~met[fresh]]
-            met[fresh] = True
-            depth = min(depth + step, rows)
-            step *= 2
+            end = min(depth + step, rows)
+            lists = np.where(rising, self.order[::-1][depth:end, used], self.order[depth:end, used])
+            before = met.copy()
+            met[lists] = True
+            fresh = np.flatnonzero(met & ~before)
+            depth, step = end, step * 2
             scores = self.vectors[fresh] @ query
             keep = self.ids[fresh] != query_id
             if len(best) == k:
                 keep &= scores >= best[-1][0]
             found = zip(scores[keep].tolist(), self.ids[fresh[keep]].tolist(), strict=True)
             best = sorted([*best, *found], key=lambda pair: (-pair[0], pair[1]))[:k]
-            reachable = int(self.vectors[lists[depth - 1], used] @ query[used])
-            if len(best) == k and best[-1][0] > reachable:
+            reachable = int(self.vectors[lists[-1], used] @ query[used])
+            if met.all() or len(best) == k and best[-1][0] > reachable:
                 break
         return best
 
