@@ -6,16 +6,20 @@ documents and the gaps of all open sequences by size over range partitions, and
 one sweep along the sizes gives each document the next gap that is large enough
 and not yet taken. Documents that aim at the same gap are told apart by rank: the
 second takes the gap after it, and so on. Documents that run past the last gap
-open new sequences. Then gaps are updated and the next shorter documents follow.
+wait while gaps are updated, and the round is repeated with them. New sequences
+are opened for what the open ones can't hold. Then the next shorter documents follow.
 
 The sweep crosses partitions through a few numbers per partition. A round covers
-lengths from one fraction of the capacity to the next, so the number of rounds
-depends on the capacity alone.
+lengths from one fraction of the capacity to the next, at most twice as long, so
+each repetition fills at least a good part of the space left. How many sequences
+to open follows from the counts per length, of which there are as many as the
+capacity at most.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,8 +32,10 @@ from scoopline.llm.storage import stored
 from scoopline.llm.tokens import encode, tokenizer_dir
 
 END_OF_DOCUMENT = 2
-# Rounds end at these fractions of the capacity.
-FRACTIONS = [2, 3, 4, 5, 6, 8, 11, 16, 32, 64]
+# Rounds end at these fractions of the capacity, and at every further half.
+FRACTIONS = [2, 3, 4, 5, 6, 8, 11, 16]
+# Sequences that may be opened beyond the least number, per open sequence, where this saves further rounds.
+SPARE = 0.001
 ROWS_PER_PARTITION = 200_000
 
 
@@ -77,9 +83,9 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def match_round(items: DataFrame, slots: DataFrame, rows: int) -> tuple[DataFrame, int]:
     """Match each item with the next free slot of at least its size, smallest first.
 
-    ``items`` and ``slots`` have ``id`` and ``size``. Returns ``item``, ``size``,
-    ``slot`` (the matched slot's id or null) and ``beyond``, which numbers the
-    unmatched items from 1, and the count of unmatched items.
+    ``items`` and ``slots`` have ``id`` and ``size``. Returns ``item``, ``size`` and
+    ``slot`` (the matched slot's id or null), and the count of unmatched items,
+    which are the largest.
     """
     both = items.select("id", "size", F.lit(False).alias("gap")).unionByName(
         slots.select("id", "size", F.lit(True).alias("gap")))
@@ -102,11 +108,53 @@ def match_round(items: DataFrame, slots: DataFrame, rows: int) -> tuple[DataFram
         (F.col("number") + F.col("items") + 1 + F.greatest("reached", F.col("ahead") + F.col("gaps") - F.col("items")))
         .alias("place"))
     offered = placed.where("gap").select((F.col("number") + F.col("gaps")).alias("place"), F.col("id").alias("slot"))
-    matched = wanted.join(offered, "place", "left").select(
-        "item", "size", "slot", F.when(F.col("place") > n_gaps, F.col("place") - n_gaps).alias("beyond"))
+    matched = wanted.join(offered, "place", "left").select("item", "size", "slot")
     return matched, max(0, n_items + 1 + ahead - n_gaps) if n_items else 0
 
 
+def _unmatched(items: dict[int, int], slots: Counter) -> dict[int, int]:
+    """Items left over when each takes the next free slot of at least its size, smallest first; counts by size."""
+    surplus = left = 0
+    for size in sorted(items.keys() | slots.keys(), reverse=True):
+        surplus += items.get(size, 0) - slots[size]
+        left = max(left, surplus)
+    return _largest(items, left)
+
+
+def _largest(items: dict[int, int], n: int) -> dict[int, int]:
+    """Counts by size of the ``n`` largest items."""
+    chosen = {}
+    for size in sorted(items, reverse=True):
+        if n > 0:
+            chosen[size] = min(n, items[size])
+            n -= items[size]
+    return chosen
+
+
+def _to_open(items: dict[int, int], gaps: dict[int, int], capacity: int, spare: int) -> int:
+    """How many sequences to open for ``items`` before a round over ``gaps`` (counts by size).
+
+    The least number that could be needed once the gaps are filled, or up to
+    ``spare`` more if then this round places every item.
+    """
+    longest, shortest = max(items), min(items)
+    fitting = {size: n for size, n in gaps.items() if size >= shortest}
+    slots = Counter()
+    for size, n in fitting.items():
+        parts = max(1, size // longest)
+        slots[size // parts] += n * parts
+    left = _unmatched(items, slots)
+    if not left:
+        return 0
+    count, tokens = sum(left.values()), sum(size * n for size, n in left.items())
+    matched = sum(size * n for size, n in items.items()) - tokens
+    free = sum(size * n for size, n in fitting.items()) - matched
+    room = sum(n * max(0, size // min(left) - max(1, size // longest)) for size, n in fitting.items())
+    least = max(0, -(-(tokens - free) // capacity), -(-(count - room) // (capacity // min(left))))
+    enough = -(-count // (capacity // longest))
+    return enough if enough <= least + spare else least
+
+
 def place_items(items: DataFrame, capacity: int) -> DataFrame:
     """Assign every item (``id``, ``size`` from 1 to ``capacity``) to a sequence: ``item``, ``size``, ``sequence_id``.
 
@@ -118,30 +166,37 @@ def place_items(items: DataFrame, capacity: int) -> DataFrame:
     placements = [items.where(large).select(F.col("id").alias("item"), "size", F.col("id").alias("sequence_id"))]
     gaps = items.where(large & (F.col("size") < capacity)).select(
         F.col("id").alias("sequence_id"), (capacity - F.col("size")).alias("size"))
-    open_sequences = sum(n for size, n in counts.items() if capacity // 2 < size < capacity)
+    gap_counts = {capacity - size: n for size, n in counts.items() if capacity // 2 < size < capacity}
+    sequences = sum(n for size, n in counts.items() if size > capacity // 2)
     opened = 0
-    edges = sorted({capacity // f for f in FRACTIONS if capacity // f} | {0}, reverse=True)
+    edges = sorted({capacity // f for f in FRACTIONS} | {capacity >> n for n in range(4, capacity.bit_length() + 1)},
+                   reverse=True)
     for most, least in zip(edges, edges[1:], strict=False):
-        waiting = sum(n for size, n in counts.items() if least < size <= most)
-        if not waiting:
-            continue
-        # A gap that holds several items of this round is offered in as many equal parts.
-        parts = F.greatest(F.floor(F.col("size") / most), F.lit(1))
-        slots = gaps.where(F.col("size") > least).select(
-            F.col("sequence_id").alias("id"), F.floor(F.col("size") / parts).alias("size"),
-            F.explode(F.sequence(F.lit(1), parts))).drop("col")
-        matched, beyond = match_round(items.where((F.col("size") > least) & (F.col("size") <= most)), slots,
-                                      waiting + open_sequences)
-        each = capacity // most
-        placed = stored(matched.select("item", "size", F.coalesce(
-            "slot", -1 - opened - F.floor((F.col("beyond") - 1) / each)).alias("sequence_id")), "packing-round")
-        placements.append(placed)
-        new = -(-beyond // each)
-        fresh = items.sparkSession.range(-opened - new, -opened).select(
-            F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("size"))
-        opened, open_sequences = opened + new, open_sequences + new
-        gaps = stored(gaps.unionByName(fresh).unionByName(placed.select("sequence_id", (-F.col("size")).alias("size")))
-                      .groupBy("sequence_id").agg(F.sum("size").alias("size")).where("size > 0"), "packing-gaps")
+        waiting = {size: n for size, n in counts.items() if least < size <= most}
+        rest = items.where((F.col("size") > least) & (F.col("size") <= most)).select("id", "size")
+        while waiting:
+            longest, shortest = max(waiting), min(waiting)
+            new = _to_open(waiting, gap_counts, capacity, max(1, int(SPARE * (sequences + opened))))
+            if new:
+                gaps = gaps.unionByName(items.sparkSession.range(-opened - new, -opened).select(
+                    F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("size")))
+                gap_counts[capacity] = gap_counts.get(capacity, 0) + new
+                opened += new
+            # A gap that holds several items of this round is offered in as many equal parts.
+            parts = F.greatest(F.floor(F.col("size") / longest), F.lit(1))
+            slots = gaps.where(F.col("size") >= shortest).select(
+                F.col("sequence_id").alias("id"), F.floor(F.col("size") / parts).alias("size"),
+                F.explode(F.sequence(F.lit(1), parts))).drop("col")
+            n_slots = sum(n * max(1, size // longest) for size, n in gap_counts.items() if size >= shortest)
+            matched, beyond = match_round(rest, slots, sum(waiting.values()) + n_slots)
+            matched = stored(matched, "packing-round")
+            placed = matched.where("slot IS NOT NULL").select("item", "size", F.col("slot").alias("sequence_id"))
+            placements.append(placed)
+            rest = matched.where("slot IS NULL").select(F.col("item").alias("id"), "size")
+            waiting = _largest(waiting, beyond)
+            gaps = stored(gaps.unionByName(placed.select("sequence_id", (-F.col("size")).alias("size")))
+                          .groupBy("sequence_id").agg(F.sum("size").alias("size")).where("size > 0"), "packing-gaps")
+            gap_counts = dict(gaps.groupBy("size").agg(F.count(F.lit(1))).collect())
     return reduce(DataFrame.unionByName, placements)
 
 

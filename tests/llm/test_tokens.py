@@ -2,10 +2,11 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from scoopline.llm.lengths import context_limits, length_histogram, length_quantiles, truncated_totals
-from scoopline.llm.packing import pack_documents
+from scoopline.llm.packing import pack_documents, place_items
 from scoopline.llm.tokens import TOKENIZER_FILE, tokenizer_dir
 from tests.llm.tables import documents
 
@@ -75,3 +76,19 @@ def test_repeated_rows_are_packed_each(spark):
     assert len(pieces) == 3
     assert len({(p.sequence_id, p.offset) for p in pieces}) == 3
     assert pack_documents(documents(spark, []), 64).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [[1], [9], [35], [70], [1, 16], range(1, 71), [*range(1, 71), 700, 1024]])
+def test_short_items_fill_long_sequences(spark, sizes):
+    capacity, rng = 1024, random.Random(5)
+    drawn = [rng.choice(sizes) for _ in range(6000)]
+    placed = place_items(spark.createDataFrame(list(enumerate(drawn)), "id long, size long"), capacity).collect()
+    assert sorted((p.item, p.size) for p in placed) == list(enumerate(drawn))
+    used = {}
+    for p in placed:
+        used[p.sequence_id] = used.get(p.sequence_id, 0) + p.size
+    assert max(used.values()) <= capacity
+    if len(sizes) == 1:
+        assert len(used) == -(-len(drawn) // (capacity // sizes[0]))
+    elif max(sizes) <= 70:
+        assert len(used) <= 1.01 * sum(drawn) / capacity + 2
