@@ -17,9 +17,8 @@ SEQUENCE_TOKENS = 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts for which no language can be told: null, empty or without letters."""
-    model = language.fit_languages(docs)
-    return language.identify_languages(docs, model).where(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
+    """Drop texts that are null, empty or without letters."""
+    return language.drop_unreadable(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,3 +126,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     found = documents.withColumn("lang_pred", predict("text"))
     return found.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})
+
+
+def is_readable(text: str | None, model: LanguageModel) -> bool:
+    """Whether ``text`` has a letter."""
+    return bool(text and _LETTER.search(text))
+
+
+def drop_unreadable(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` is readable; see ``is_readable``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def readable(texts: pd.Series) -> pd.Series:
+        return pd.Series([is_readable(t, shared.value) for t in texts], dtype=bool)
+
+    return documents.where(readable("text"))

@@ -37,3 +37,9 @@ def test_no_documents(spark, sf001, scratch):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf001)
         assert docs.count() == 0
+
+
+def test_documents_without_language_labels_are_kept(spark, scratch):
+    docs = spark.createDataFrame([(1, "some clean text", None), (2, "12 !!", None), (3, None, None), (4, "", None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()] == [1]
