@@ -17,7 +17,7 @@ SEQUENCE_TOKENS = 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, empty or without letters."""
+    """Drop texts without letters and, where languages are labelled, texts that read like none of them."""
     return language.drop_unreadable(docs, language.fit_languages(docs))
 
 

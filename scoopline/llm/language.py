@@ -24,6 +24,9 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 5000
 # Languages kept, most documents first; bounds the broadcast matrix to 64 MB.
 MAX_LANGUAGES = 500
+# How far the mean log probability of a text may lie below its language's, in standard deviations of a single
+# sequence: for any text, and for chance, which shrinks with the root of the number of characters.
+SLACK, CHANCE = 0.8, 4.0
 
 _LETTER = regex.compile(r"\p{L}")
 _SPACE = 32
@@ -94,6 +97,14 @@ def fit_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -
                          np.log(seen / seen.sum(axis=0)).astype(np.float32))
 
 
+def _evidence(buckets: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Log probability of all sequences of a text under each language."""
+    evidence = np.zeros(len(model.languages))
+    for start in range(0, buckets.size, 1 << 20):
+        evidence += model.weights[buckets[start:start + (1 << 20)]].sum(axis=0, dtype=np.float64)
+    return evidence
+
+
 def score_text(text: str | None, model: LanguageModel) -> tuple[str, float]:
     """The most probable language and a confidence from 0 to 1.
 
@@ -103,9 +114,7 @@ def score_text(text: str | None, model: LanguageModel) -> tuple[str, float]:
     if not model.languages or not text or not _LETTER.search(text):
         return UNKNOWN, 0.0
     buckets = ngram_buckets(text)
-    evidence = np.zeros(len(model.languages))
-    for start in range(0, buckets.size, 1 << 20):
-        evidence += model.weights[buckets[start:start + (1 << 20)]].sum(axis=0, dtype=np.float64)
+    evidence = _evidence(buckets, model)
     best = int(np.argmax(evidence + model.priors))
     tempered = evidence / np.sqrt(buckets.size) + model.priors
     odds = np.exp(tempered - tempered.max())
@@ -128,17 +137,35 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return found.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})
 
 
-def is_readable(text: str | None, model: LanguageModel) -> bool:
-    """Whether ``text`` has a letter."""
-    return bool(text and _LETTER.search(text))
+def usual_evidence(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of a sequence's log probability in texts of each language, by the learned counts."""
+    weights = model.weights.astype(np.float64)
+    chances = np.exp(weights)
+    mean = (chances * weights).sum(axis=0)
+    return mean, np.sqrt(np.maximum((chances * weights**2).sum(axis=0) - mean**2, 0))
+
+
+def is_readable(text: str | None, model: LanguageModel, usual: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether ``text`` has a letter and is about as probable as texts of one of the languages usually are.
+
+    Encoded data, random characters and unknown languages are far less probable.
+    Short texts vary more and get a wider bound. ``usual`` is the model's
+    ``usual_evidence``; a model without languages rejects no text with a letter.
+    """
+    if not text or not _LETTER.search(text):
+        return False
+    buckets = ngram_buckets(text)
+    mean, deviation = usual
+    bound = mean - deviation * (SLACK + CHANCE * np.sqrt(3 / buckets.size))
+    return not model.languages or bool((_evidence(buckets, model) / buckets.size >= bound).any())
 
 
 def drop_unreadable(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``documents`` whose ``text`` is readable; see ``is_readable``."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model, usual_evidence(model)))
 
     @F.pandas_udf("boolean")
     def readable(texts: pd.Series) -> pd.Series:
-        return pd.Series([is_readable(t, shared.value) for t in texts], dtype=bool)
+        return pd.Series([is_readable(t, *shared.value) for t in texts], dtype=bool)
 
     return documents.where(readable("text"))

@@ -1,3 +1,4 @@
+import base64
 import os
 import random
 
@@ -43,3 +44,21 @@ def test_documents_without_language_labels_are_kept(spark, scratch):
     docs = spark.createDataFrame([(1, "some clean text", None), (2, "12 !!", None), (3, None, None), (4, "", None)],
                                  "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()] == [1]
+
+
+def test_only_texts_that_read_like_a_labelled_language_are_kept(spark, sf001):
+    rng = random.Random(4)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    clean = [r.text for r in docs.where("doc_id < 40 AND text IS NOT NULL").collect()]
+    # Encoded data and random letters, made up for the test, and a language without labels.
+    junk = [base64.b64encode(rng.randbytes(600)).decode(), rng.randbytes(600).hex(),
+            "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(600)), "Это обычный текст о погоде и море. " * 3]
+    short = [" ".join(text.split()[:n]) for text in clean for n in (1, 3, 10, 30)]
+    short = [text for text in short if any(c.isalpha() for c in text)]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(junk)] + [
+        (10**9 + i, t, None) for i, t in enumerate(short)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(added), "").select(
+        "doc_id").collect()}
+    assert not {i for i in kept if i < 0}
+    assert {10**9 + i for i in range(len(short))} <= kept
+    assert {r.doc_id for r in docs.where("text RLIKE '[a-z]'").select("doc_id").collect()} <= kept
