@@ -2,7 +2,8 @@
 
 Three formats are found by pattern alone: values assigned to names such as
 ``password``, cloud access keys and long hexadecimal strings. Beyond them, any
-unbroken string after a sensitive word is a candidate. Each is measured by how
+unbroken string with a sensitive word somewhere around it is a candidate, and so
+are the lines that continue a key. Each is measured by how
 many bytes it adds to a zstandard frame that already holds the surrounding text,
 with a dictionary of common identifiers: names, paths and repeated phrases cost
 little, random keys cost nearly their full length and are reported as ``novel``.
@@ -10,6 +11,7 @@ little, random keys cost nearly their full length and are reported as ``novel``.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 
@@ -25,10 +27,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 
-# A string of at least 12 characters within 40 characters after a word that announces credentials.
-SENSITIVE = re.compile(r"(?:password|passwd|secret|token|api_?key|credential|private_?key|bearer|auth)",
+# Words that announce credentials. A string of at least 12 characters is a candidate with such a word within
+# SURROUNDING characters on either side; a plain word or number only within REACH after it.
+SENSITIVE = re.compile(r"(?:password|passwd|secret|token|api_?key|credential|private[_ ]?key|bearer|auth)",
                        re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+PLAIN = re.compile(r"[0-9]+|[-_=/+]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[-_=/+]+(?:[A-Z]?[a-z]+|[A-Z]+))*[-_=/+]*")
+# The next line of a key: it holds nothing else. Its last line may be short if the one before was full.
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_=-]+)(?=[ \t]*(?:\r?\n|\Z))")
+FULL_LINE = 40
 REACH = 40
 SURROUNDING = 400
 # Added bytes per character; random base-64 text needs 0.75.
@@ -59,21 +66,48 @@ def added_bytes(value: str, surrounding: str) -> int:
 
 
 def _novel(text: str, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    found, seen = [], 0
-    for word in SENSITIVE.finditer(text):
-        # A word right inside the reach of the last one continues from where that one stopped.
-        position = max(word.end(), seen)
-        while (m := CANDIDATE.search(text, position, min(len(text), word.end() + REACH))) is not None:
-            end = CANDIDATE.match(text, m.start()).end()
-            position = seen = end
-            if any(s < end and m.start() < e for s, e in known):
-                continue
-            around = text[max(0, m.start() - SURROUNDING):m.start()] + text[end:end + SURROUNDING]
-            if added_bytes(m[0] if end == m.end() else text[m.start():end], around) >= NOVELTY * (end - m.start()):
-                found.append((m.start(), end))
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    starts, ends = [s for s, _ in words], [e for _, e in words]
+    known = sorted(known)
+    found: list[tuple[int, int]] = []
+    passed = 0
+
+    def is_known(start: int, end: int) -> bool:
+        """Whether a fixed format covers a part; asked from left to right."""
+        nonlocal passed
+        while passed < len(known) and known[passed][1] <= start:
+            passed += 1
+        return passed < len(known) and known[passed][0] < end
+
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        if (found and start < found[-1][1]) or is_known(start, end):
+            continue
+        # The nearest words that end before the string and start after it.
+        before, after = bisect.bisect_right(ends, start) - 1, bisect.bisect_left(starts, end)
+        distance = start - ends[before] if before >= 0 else len(text)
+        near = distance <= REACH or (not PLAIN.fullmatch(m[0]) and (
+            distance <= SURROUNDING or (after < len(starts) and starts[after] - end <= SURROUNDING)))
+        if not near or not _is_new(text, start, end):
+            continue
+        found.append((start, end))
+        while (line := NEXT_LINE.match(text, end)) is not None:
+            full = end - start >= FULL_LINE
+            start, last = line.span(1)
+            if is_known(start, last) or not (full if last - start < 12 else _is_new(text, start, last)):
+                break
+            end = last
+            found.append((start, end))
     return found
 
 
+def _is_new(text: str, start: int, end: int) -> bool:
+    around = text[max(0, start - SURROUNDING):start] + text[end:end + SURROUNDING]
+    return added_bytes(text[start:end], around) >= NOVELTY * (end - start)
+
+
 def find_in_text(text: str | None) -> list[tuple[int, int, int]]:
     """Spans of one text as (start, number of the kind, end), in order; a null text has none."""
     if not text:
