@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoopline.llm import chat, decontamination, language, lengths, nearest, packing, secrets, url_filter
+from scoopline.llm import chat, decontamination, language, lengths, nearest, packing, resampling, secrets, sharding, url_filter
 from scoopline.llm import near_duplicates as duplicates
 from scoopline.llm import personal_data as pii
+from scoopline.session import new_run_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +93,19 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of every document: three-word shingles, 85 per cent in common."""
     found = duplicates.find_near_duplicates(_table(spark, source_dir, "documents"), size=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's distribution, and the ranks of the five per cent drawn."""
+    return resampling.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 16 shards, read from the shards' files, and its shard if there were one more."""
+    documents, path = _table(spark, source_dir, "documents"), new_run_dir(spark, "shards")
+    sharding.write_shards(documents, path, 16)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.read_shards(spark, path, documents.schema).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", "slot", sharding.jump_hash(F.col("doc_id"), 17).alias("grown_shard"))
