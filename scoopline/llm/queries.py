@@ -106,6 +106,7 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     documents, path = _table(spark, source_dir, "documents"), new_run_dir(spark, "shards")
     sharding.write_shards(documents, path, 16)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return sharding.read_shards(spark, path, documents.schema).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
-        "shard", "slot", sharding.jump_hash(F.col("doc_id"), 17).alias("grown_shard"))
+    figures = ["doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
+    return sharding.read_shards(spark, path, documents.schema, figures).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        sharding.jump_hash(F.col("doc_id"), 17).alias("grown_shard"))

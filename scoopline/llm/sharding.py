@@ -52,10 +52,13 @@ def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -
     placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, schema: StructType, columns: list[Column | str] | None = None) -> DataFrame:
     """The shards at ``path`` with each row's ``shard`` and ``slot``, its place there, from 0.
 
-    ``schema`` is that of the rows written. An empty table has no rows.
+    ``schema`` is that of the rows written. ``columns`` are read instead of all of
+    them; figures of long texts are best taken here, so that no text is moved. An
+    empty table has no rows.
     """
-    columns = StructType([f for f in schema.fields if f.name.lower() not in ("shard", "slot")]).add("shard", IntegerType())
-    return with_position(spark.read.schema(columns).parquet(path), ["shard"]).withColumnRenamed("position", "slot")
+    stored = StructType([f for f in schema.fields if f.name.lower() not in ("shard", "slot")]).add("shard", IntegerType())
+    rows = spark.read.schema(stored).parquet(path)
+    return with_position(rows, ["shard"], columns and [*columns, "shard"]).withColumnRenamed("position", "slot")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopline.session import new_run_dir
@@ -19,14 +19,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_position(table: DataFrame, group: list[str] | None = None) -> DataFrame:
+def with_position(table: DataFrame, group: list[str] | None = None, columns: list[Column | str] | None = None) -> DataFrame:
     """``table``, read from Parquet files, with each row's ``position`` from 0 in the order of files and their rows.
 
-    ``group`` names partition columns within which positions start anew. The
-    window runs over one row per file, so no task holds more than the counts.
+    ``group`` names partition columns within which positions start anew.
+    ``columns`` are taken instead of all columns. The window runs over one row per
+    file, so no task holds more than the counts.
     """
     group = group or []
-    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    rows = table.select(*(columns or ["*"]), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = rows.groupBy(*group, "_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_file")) - F.col("_rows")
     return rows.join(files.select("_file", before.alias("_before")), "_file").withColumn(
