@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoopline.functions.calendar import in_week, in_year
 
+from scoopline.operators import associations as A
 from scoopline.operators import baskets as B
 from scoopline.operators import calendar as C
 from scoopline.operators import dashboard as D
@@ -232,6 +233,13 @@ def ticket_composition_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return _composition(load_tables(spark, source_dir))
 
 
+def product_association_rules(spark: SparkSession, source_dir: str, min_support: float = A.MIN_SUPPORT,
+                              min_confidence: float = A.MIN_CONFIDENCE) -> DataFrame:
+    """Which products are bought together, as rules with support, confidence and lift."""
+    t = load_tables(spark, source_dir)
+    return A.association_rules(A.product_baskets(t.ticket_lines, t.products), min_support, min_confidence)
+
+
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based quartiles of basket totals."""
     return B.approx_basket_quantiles(_basket(load_tables(spark, source_dir)))

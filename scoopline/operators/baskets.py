@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoopline.functions.money import money, money_mean, money_sum
+from scoopline.functions.money import money, money_sum
 from scoopline.functions.rounding import round_half_even
 from scoopline.operators.union import tagged_union
 from scoopline.sources.tables import distinct_lines, distinct_tickets
@@ -40,22 +40,45 @@ def basket_summary(basket: DataFrame) -> DataFrame:
     tasks there are; null totals are ignored. The three quantiles come from one
     scalar subquery.
     """
-    sizes = basket.agg(
-        F.avg("lines").alias("_lines"),
-        F.avg("units").alias("_units"),
-        money_mean("total").alias("_mean"),
-        F.max(money("total")).alias("_max"),
+    return summary_of_sums(basket_size_sums(basket), basket_total_counts(basket))
+
+
+def basket_size_sums(basket: DataFrame) -> DataFrame:
+    """Baskets, units, exact revenue and baskets with a total per line count. They add up over any split of the baskets."""
+    return basket.groupBy("lines").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("units").alias("_units"),
+        money_sum("total").alias("_sum"),
+        F.count(money("total")).alias("_n"),
+    )
+
+
+def basket_total_counts(basket: DataFrame) -> DataFrame:
+    """Baskets (``_f``) per distinct total (``_t``). They add up over any split of the baskets."""
+    return basket.groupBy(money("total").alias("_t")).agg(F.count(F.lit(1)).alias("_f"))
+
+
+def summary_of_sums(per_size: DataFrame, per_total: DataFrame) -> DataFrame:
+    """:func:`basket_summary` from :func:`basket_size_sums` and :func:`basket_total_counts`."""
+    sizes = per_size.agg(
+        F.sum("baskets").alias("_baskets"),
+        F.sum(F.col("lines") * F.col("baskets")).alias("_lines"),
+        F.sum("_units").alias("_units"),
+        F.sum("_sum").alias("_sum"),
+        F.sum("_n").alias("_n"),
     )
-    freq = basket.groupBy(money("total").cast("double").alias("_t")).agg(F.count(F.lit(1)).alias("_f"))
-    quartiles = freq.select(F.percentile("_t", [0.25, 0.5, 0.75], F.col("_f")).alias("_q")).scalar()
-    return sizes.withColumn("_q", quartiles).select(
-        round_half_even(F.col("_lines"), 2).alias("avg_lines"),
-        round_half_even(F.col("_units"), 2).alias("avg_units"),
-        round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
+    amount = F.col("_t").cast("double")
+    ordered = per_total.select(F.struct(
+        F.percentile(amount, [0.25, 0.5, 0.75], F.col("_f")).alias("q"), F.max(amount).alias("max")).alias("_o")).scalar()
+    return sizes.withColumn("_o", ordered).select(
+        "*", F.col("_o.q").alias("_q"), F.col("_o.max").alias("_max")).select(
+        round_half_even(F.try_divide(F.col("_lines"), F.col("_baskets")), 2).alias("avg_lines"),
+        round_half_even(F.try_divide(F.col("_units"), F.col("_baskets")), 2).alias("avg_units"),
+        round_half_even(F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")), 2).alias("avg_ticket"),
         round_half_even(F.col("_q")[1], 2).alias("median_ticket"),
         round_half_even(F.col("_q")[0], 2).alias("p25_ticket"),
         round_half_even(F.col("_q")[2], 2).alias("p75_ticket"),
-        round_half_even(F.col("_max").cast("double"), 2).alias("max_ticket"),
+        round_half_even(F.col("_max"), 2).alias("max_ticket"),
     )
 
 
@@ -75,18 +98,18 @@ def basket_distribution(basket: DataFrame) -> DataFrame:
 
     Line counts are few, so the share window runs over a handful of rows.
     """
-    per_size = basket.groupBy("lines").agg(
-        F.count(F.lit(1)).alias("baskets"),
-        money_mean("total").alias("_mean"),
-        F.avg("units").alias("_units"),
-    )
+    return distribution_of_sizes(basket_size_sums(basket))
+
+
+def distribution_of_sizes(per_size: DataFrame) -> DataFrame:
+    """:func:`basket_distribution` from :func:`basket_size_sums`."""
     share = F.try_divide(F.col("baskets") * 100.0, F.sum("baskets").over(Window.partitionBy()).cast("double"))
     return per_size.select(
         "lines",
         F.col("baskets").cast("long").alias("baskets"),
         round_half_even(share, 2).alias("basket_share_pct"),
-        round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
-        round_half_even(F.col("_units"), 2).alias("avg_units"),
+        round_half_even(F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")), 2).alias("avg_ticket"),
+        round_half_even(F.col("_units") / F.col("baskets"), 2).alias("avg_units"),
     )
 
 
@@ -97,13 +120,22 @@ def basket_by_segment(basket: DataFrame, customers: DataFrame) -> DataFrame:
     account map-side; the customer join then has one row per customer on each
     side, and the segment aggregate combines those partials.
     """
-    per_customer = basket.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    return segments_of_customers(customer_basket_sums(basket), customers)
+
+
+def customer_basket_sums(basket: DataFrame) -> DataFrame:
+    """Baskets, lines, units, exact revenue and baskets with a total per customer. They add up over any split of the baskets."""
+    return basket.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_baskets"),
         F.sum("lines").alias("_lines"),
         F.sum("units").alias("_units"),
         money_sum("total").alias("_sum"),
         F.count(money("total")).alias("_n"),
     )
+
+
+def segments_of_customers(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`basket_by_segment` from :func:`customer_basket_sums`."""
     seg = customers.where(F.col("segment").isNotNull()).select("customer_id", "segment")
     per_segment = per_customer.join(seg, "customer_id", "inner").groupBy("segment").agg(
         F.sum("_baskets").alias("_baskets"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoopline.functions.money import money, money_mean, money_sum
+from scoopline.functions.money import money, money_sum
 from scoopline.functions.rounding import round_half_even
 from scoopline.operators.silver import product_catalog
 from scoopline.operators.union import tagged_union
@@ -19,15 +19,14 @@ def _line_value() -> Column:
     return F.coalesce(money("unit_price") * F.col("quantity"), F.lit(0))
 
 
-def product_line_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per product over distinct lines: revenue, units, tickets and price sums, before the catalog join.
+def product_sums(lines: DataFrame) -> DataFrame:
+    """Per product over distinct lines: revenue, units, tickets and price sums.
 
     Copies are removed first (map-side, then on the line key); the per
     (product, ticket) partial then spreads the hot product over its tickets,
-    and the final per-product aggregate combines map-side. Only catalogued products with a flavor and category survive, and
-    the catalog (fixed size) is broadcast after aggregation.
+    and the final per-product aggregate combines map-side. The sums add up over
+    any split of the tickets.
     """
-    known = catalog.where(F.col("flavor").isNotNull() & F.col("category").isNotNull())
     per_ticket = (
         distinct_lines(lines, ["quantity", "unit_price"])
         .groupBy("product_id", "ticket_id")
@@ -40,7 +39,7 @@ def product_line_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
             F.count("quantity").alias("_qty_n"),
         )
     )
-    per_product = per_ticket.groupBy("product_id").agg(
+    return per_ticket.groupBy("product_id").agg(
         F.sum("_revenue").alias("_revenue"),
         F.sum("_units").alias("_units"),
         F.count(F.lit(1)).alias("_tickets"),
@@ -49,6 +48,11 @@ def product_line_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("_qty_sum").alias("_qty_sum"),
         F.sum("_qty_n").alias("_qty_n"),
     )
+
+
+def _catalogued(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """Only catalogued products with a flavor and category; the catalog, of fixed size, is broadcast."""
+    known = product_catalog(products).where(F.col("flavor").isNotNull() & F.col("category").isNotNull())
     return per_product.join(F.broadcast(known.select("product_id", "flavor", "category", "unit_cost")), "product_id", "inner")
 
 
@@ -59,7 +63,12 @@ def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
     quantity over the lines, with a null cost or quantity adding 0. The rank
     window runs over one row per product.
     """
-    t = product_line_totals(lines, product_catalog(products))
+    return performance_of_products(product_sums(lines), products)
+
+
+def performance_of_products(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`product_performance` from :func:`product_sums`."""
+    t = _catalogued(per_product, products)
     revenue = F.col("_revenue")
     cost = F.coalesce(money("unit_cost") * F.col("_units"), F.lit(0))
     margin = revenue - cost
@@ -85,7 +94,12 @@ def wholesale_products(lines: DataFrame, products: DataFrame, channel: str = WHO
     A line is wholesale when its channel equals ``channel`` exactly. The filter
     is pushed into the Parquet scan.
     """
-    t = product_line_totals(lines.where(F.col("channel") == F.lit(channel)), product_catalog(products))
+    return wholesale_of_products(product_sums(lines.where(F.col("channel") == F.lit(channel))), products)
+
+
+def wholesale_of_products(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`wholesale_products` from :func:`product_sums` over wholesale lines."""
+    t = _catalogued(per_product, products)
     revenue = F.col("_revenue")
     margin = revenue - F.coalesce(money("unit_cost") * F.col("_units"), F.lit(0))
     rank = F.row_number().over(Window.orderBy(F.col("_units").desc_nulls_last(), F.col("product_id").asc()))
@@ -109,13 +123,25 @@ def wholesale_customers(lines: DataFrame, tickets: DataFrame, customers: DataFra
     on each side. The top-k is a global row_number filter, which Spark plans as
     a bounded take-ordered rather than a full sort.
     """
+    return top_customers(wholesale_spend(lines, tickets, channel), customers, k)
+
+
+def wholesale_spend(lines: DataFrame, tickets: DataFrame, channel: str = WHOLESALE_CHANNEL) -> DataFrame:
+    """Per customer over tickets with any wholesale line: exact spend, tickets and tickets with a total.
+
+    The sums add up over any split of the tickets.
+    """
     wholesale_ids = lines.where(F.col("channel") == F.lit(channel)).select("ticket_id").distinct()
     wt = distinct_tickets(tickets, ["ticket_id", "customer_id", "total"]).join(wholesale_ids, "ticket_id", "left_semi")
-    spend = wt.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    return wt.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         money_sum("total").alias("_sum"),
         F.count(F.lit(1)).alias("orders"),
-        money_mean("total").alias("_mean"),
+        F.count(money("total")).alias("_n"),
     )
+
+
+def top_customers(spend: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
+    """:func:`wholesale_customers` from :func:`wholesale_spend`."""
     c = customers.where(
         F.col("name").isNotNull() & F.col("segment").isNotNull()
         & F.col("business_type").isNotNull() & F.col("purchase_frequency").isNotNull()
@@ -127,7 +153,7 @@ def wholesale_customers(lines: DataFrame, tickets: DataFrame, customers: DataFra
         "customer_id", "name", "segment", "business_type", "purchase_frequency",
         round_half_even(F.col("_sum").cast("double"), 2).alias("total_spent"),
         F.col("orders").cast("long").alias("orders"),
-        round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
+        round_half_even(F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")), 2).alias("avg_ticket"),
         F.col("rank").cast("int").alias("rank"),
     )
 

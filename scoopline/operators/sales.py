@@ -13,7 +13,8 @@ from scoopline.operators.union import tagged_union
 from scoopline.sources.tables import distinct_tickets
 
 
-def _customer_sums(tickets: DataFrame, keys: list[str]) -> DataFrame:
+def customer_sums(tickets: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact revenue, tickets and tickets with a total per ``keys`` and customer. They add up over any split of the tickets."""
     return tickets.groupBy(*keys, "customer_id").agg(
         money_sum("total").alias("_sum"),
         F.count(money("total")).alias("_n"),
@@ -30,7 +31,7 @@ def sales_stats(enriched: DataFrame, keys: list[str]) -> DataFrame:
     one distinct aggregate would shuffle on ``keys`` alone and use only as many
     reducers as there are months or segments.
     """
-    return _stats_of_customers(_customer_sums(enriched, keys), keys)
+    return _stats_of_customers(customer_sums(enriched, keys), keys)
 
 
 def segment_stats(tickets: DataFrame, customers: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -41,17 +42,26 @@ def segment_stats(tickets: DataFrame, customers: DataFrame, keys: list[str] | No
     """
     keys = keys or []
     segments = customers.where(F.col("segment").isNotNull()).select("customer_id", "segment")
-    sums = _customer_sums(tickets.where(F.col("customer_id").isNotNull()), keys)
+    sums = customer_sums(tickets.where(F.col("customer_id").isNotNull()), keys)
     return _stats_of_customers(sums.join(segments, "customer_id"), ["segment", *keys])
 
 
-def _stats_of_customers(per_customer: DataFrame, keys: list[str]) -> DataFrame:
-    totals = per_customer.groupBy(*keys).agg(
+def customer_totals(per_customer: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`customer_sums` added up per ``keys``, with the number of distinct customers."""
+    return per_customer.groupBy(*keys).agg(
         F.sum("_sum").alias("_sum"),
         F.sum("_n").alias("_n"),
         F.sum("_tickets").alias("tickets"),
         F.count("customer_id").alias("unique_customers"),
     )
+
+
+def _stats_of_customers(per_customer: DataFrame, keys: list[str]) -> DataFrame:
+    return stats_of_totals(customer_totals(per_customer, keys), keys)
+
+
+def stats_of_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """The measures of :func:`sales_stats` from :func:`customer_totals`."""
     return totals.select(
         *keys,
         round_half_even(F.col("_sum").cast("double"), 2).alias("total_sales"),
@@ -64,7 +74,11 @@ def _stats_of_customers(per_customer: DataFrame, keys: list[str]) -> DataFrame:
 
 def monthly_sales(enriched: DataFrame) -> DataFrame:
     """Revenue, tickets, mean ticket and distinct customers per calendar month."""
-    stats = sales_stats(enriched.where(F.col("ts").isNotNull()), ["year", "month"])
+    return monthly_rows(sales_stats(enriched.where(F.col("ts").isNotNull()), ["year", "month"]))
+
+
+def monthly_rows(stats: DataFrame) -> DataFrame:
+    """Monthly measures under their period labels."""
     return stats.select(
         "year", "month",
         month_name(F.col("month")).alias("month_name"),
@@ -82,7 +96,11 @@ def weekly_sales(enriched: DataFrame, iso_year: bool = False) -> DataFrame:
     source = enriched.where(F.col("ts").isNotNull())
     if iso_year:
         source = source.withColumn("year", F.extract(F.lit("YEAROFWEEK"), F.col("ts")))
-    stats = sales_stats(source, ["year", "week"])
+    return weekly_rows(sales_stats(source, ["year", "week"]))
+
+
+def weekly_rows(stats: DataFrame) -> DataFrame:
+    """Weekly measures under their period labels."""
     return stats.select(
         "year", "week", period_week(F.col("year"), F.col("week")).alias("period"),
         "total_sales", "tickets", "avg_ticket", "unique_customers",
@@ -108,12 +126,21 @@ def hourly_traffic(enriched: DataFrame) -> DataFrame:
     once: they are counted per date and hour, and each date counts as a selling
     day in the cell of its first hour.
     """
-    per_hour = enriched.where(F.col("ts").isNotNull()).groupBy(
+    return traffic_of_hours(hour_sums(enriched))
+
+
+def hour_sums(enriched: DataFrame) -> DataFrame:
+    """Tickets, exact revenue and tickets with a total per sale date and hour. They add up over any split of the tickets."""
+    return enriched.where(F.col("ts").isNotNull()).groupBy(
         F.to_date("ts").alias("_date"), "hour", "weekday", "day_name").agg(
             F.count(F.lit(1)).alias("_tickets"),
             money_sum("total").alias("_sum"),
             F.count(money("total")).alias("_n"),
         )
+
+
+def traffic_of_hours(per_hour: DataFrame) -> DataFrame:
+    """:func:`hourly_traffic` from :func:`hour_sums`."""
     opens = F.row_number().over(Window.partitionBy("_date").orderBy("hour")) == 1
     cells = per_hour.withColumn("_opens", opens.cast("long")).groupBy("hour", "weekday", "day_name").agg(
         F.sum("_tickets").alias("total_tickets"),
@@ -147,7 +174,13 @@ def segment_performance(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     Segments are compared as stored. Shares are over the segments returned, from
     unrounded sums; the window runs over one row per segment.
     """
-    stats = segment_stats(tickets, customers)
+    return performance_of_customers(customer_sums(tickets, []), customers)
+
+
+def performance_of_customers(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`segment_performance` from :func:`customer_sums` without further keys."""
+    segments = customers.where(F.col("segment").isNotNull()).select("customer_id", "segment")
+    stats = _stats_of_customers(per_customer.join(segments, "customer_id"), ["segment"])
     profile = customers.where(F.col("segment").isNotNull()).groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         money_mean("profile_avg_ticket").alias("_profile_mean"),
@@ -173,11 +206,20 @@ def payment_mix(enriched: DataFrame, rates: dict[str, float] | None = None) -> D
     Tickets with a null method are left out, also from the shares. Fee rates
     are looked up by exact text; any other method pays none.
     """
-    per_method = enriched.where(F.col("payment_method").isNotNull()).groupBy("payment_method").agg(
+    return mix_of_methods(method_sums(enriched), rates)
+
+
+def method_sums(enriched: DataFrame) -> DataFrame:
+    """Exact revenue, tickets and tickets with a total per payment method. They add up over any split of the tickets."""
+    return enriched.where(F.col("payment_method").isNotNull()).groupBy("payment_method").agg(
         money_sum("total").alias("_sum"),
         F.count(F.lit(1)).alias("transactions"),
-        money_mean("total").alias("_mean"),
+        F.count(money("total")).alias("_n"),
     )
+
+
+def mix_of_methods(per_method: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """:func:`payment_mix` from :func:`method_sums`."""
     everything = Window.partitionBy()
     amount = F.col("_sum").cast("double")
     rate = fee_rate(F.col("payment_method"), rates)
@@ -185,7 +227,7 @@ def payment_mix(enriched: DataFrame, rates: dict[str, float] | None = None) -> D
         "payment_method",
         round_half_even(amount, 2).alias("amount"),
         F.col("transactions").cast("long").alias("transactions"),
-        round_half_even(F.col("_mean"), 2).alias("avg_ticket"),
+        round_half_even(F.try_divide(amount, F.col("_n").cast("double")), 2).alias("avg_ticket"),
         round_half_even(F.try_divide(F.col("transactions") * 100.0, F.sum("transactions").over(everything).cast("double")), 2).alias("tx_share_pct"),
         round_half_even(F.try_divide(amount * 100.0, F.sum(F.col("_sum")).over(everything).cast("double")), 2).alias("amount_share_pct"),
         rate.alias("fee_rate"),

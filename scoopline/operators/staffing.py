@@ -19,12 +19,18 @@ def shift_staffing(shifts: DataFrame, enriched: DataFrame, hours: dict[str, tupl
     shift name's [start, end) range, and divided by the number of selling
     dates, a scalar subquery. The shift's figure is the same on every date.
     """
-    table = hours or SHIFT_HOURS
     per_date_hour = (
         enriched.where(F.col("ts").isNotNull())
         .groupBy(F.to_date("ts").alias("_d"), F.col("hour"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    return staffing_of_hours(shifts, per_date_hour, hours, other)
+
+
+def staffing_of_hours(shifts: DataFrame, per_date_hour: DataFrame, hours: dict[str, tuple[int, int]] | None = None,
+                      other: tuple[int, int] = OTHER_SHIFT_HOURS) -> DataFrame:
+    """:func:`shift_staffing` from the number of tickets (``_n``) per sale date (``_d``) and hour."""
+    table = hours or SHIFT_HOURS
     per_hour = per_date_hour.groupBy("hour").agg(F.sum("_n").alias("_n"))
     selling_dates = per_date_hour.select(F.count_distinct("_d")).scalar()
     start, end = shift_bounds(F.col("shift"), table, other)

@@ -18,19 +18,13 @@ from pyspark.sql.types import LongType, StructType
 
 from scoopline.operators.silver import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_tickets, line_counts
 from scoopline.session import path_exists, shared_dir
+from scoopline.sources.sales_log import BUCKET, BUCKET_WIDTH, bucket_of
 from scoopline.sources.tables import distinct_tickets
 
-BUCKET_WIDTH = 1_000_000
-BUCKET = "bucket"
 # Files that a write leaves per bucket at most.
 SLICES = 4
 
 
-def bucket_of(ticket_id: F.Column, width: int = BUCKET_WIDTH) -> F.Column:
-    """The storage bucket of a ticket id."""
-    return F.floor(ticket_id / F.lit(width)).cast("long")
-
-
 def in_buckets(rows: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     """``rows`` grouped for a write by bucket: a few slices of ticket ids per bucket, so few files."""
     return rows.repartition(BUCKET, F.floor(F.col("ticket_id") * SLICES / F.lit(width)))

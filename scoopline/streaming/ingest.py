@@ -4,10 +4,10 @@ Tickets and lines arrive as files in a folder each, read in file order. Both
 streams are merged into one and every micro-batch is handled by
 ``foreachBatch``:
 
-1. The batch's tickets and lines are appended to two logs partitioned by
-   (bucket, batch_id), where bucket is ``ticket_id div bucket_width``. Writing
-   a batch's own partitions is an overwrite, so a batch that is run again after
-   a failure leaves the same files.
+1. The batch's tickets and lines are appended to two logs, under the batch's
+   number. A batch that is run again after a failure isn't added twice.
+   :meth:`EnrichedSalesSink.compact` merges the many small files that batches
+   leave, also while the stream runs.
 2. The buckets the batch touched are recomputed from the logs: tickets and
    lines are de-duplicated, lines counted per ticket, customers and weather
    joined, and those bucket partitions of the enriched table overwritten.
@@ -23,25 +23,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
 
 from scoopline.operators.silver import ENRICHED_COLUMNS, enrich_tickets, line_counts
 from scoopline.session import path_exists
-from scoopline.plans.upsert import BUCKET, BUCKET_WIDTH, bucket_of, in_buckets, stored_schema
-from scoopline.sources.schemas import TICKET_LINES, TICKETS
+from scoopline.plans.upsert import in_buckets, stored_schema
+from scoopline.sources.sales_log import BUCKET, BUCKET_WIDTH, SalesLog, bucket_of
+from scoopline.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS, TICKET_LINES, TICKETS
 from scoopline.sources.tables import distinct_tickets
 
 KIND = "_kind"
 
 
-def _logged(schema: StructType) -> StructType:
-    return StructType(list(schema.fields)).add(BUCKET, LongType()).add("batch_id", LongType())
-
-
 def _tagged(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """One stream holding both record shapes, told apart by ``_kind``."""
-    t = tickets.withColumn(KIND, F.lit("ticket"))
-    l = lines.withColumn(KIND, F.lit("line"))
+    t = tickets.withColumn(KIND, F.lit("tickets"))
+    l = lines.withColumn(KIND, F.lit("ticket_lines"))
     return t.unionByName(l, allowMissingColumns=True)
 
 
@@ -53,34 +49,31 @@ class EnrichedSalesSink:
         self.customers = customers
         self.weather = weather
         self.width = width
-        self.tickets_log = f"{state_dir}/tickets_log"
-        self.lines_log = f"{state_dir}/lines_log"
         self.enriched = f"{state_dir}/enriched"
 
-    def _append(self, rows: DataFrame, path: str) -> None:
-        (in_buckets(rows, self.width).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, "batch_id").parquet(path))
+    def logs(self, spark: SparkSession) -> dict[str, SalesLog]:
+        """The logs of tickets and lines."""
+        return {name: SalesLog(spark, f"{self.state_dir}/{name}_log", SOURCE_SCHEMAS[name], PRIMARY_KEYS[name], self.width)
+                for name in ("tickets", "ticket_lines")}
 
-    def _read(self, spark: SparkSession, path: str, schema: StructType, buckets: list[int]) -> DataFrame:
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], _logged(schema))
-        return spark.read.schema(_logged(schema)).parquet(path).where(F.col(BUCKET).isin(buckets))
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the logs' small files into few and drop copies."""
+        for log in self.logs(spark).values():
+            log.compact()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn(BUCKET, bucket_of(F.col("ticket_id"), self.width)).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")).persist()
+        batch = batch.withColumn(BUCKET, bucket_of(F.col("ticket_id"), self.width)).persist()
         try:
-            tickets = batch.where(F.col(KIND) == "ticket").select(*TICKETS.fieldNames(), BUCKET, "batch_id")
-            lines = batch.where(F.col(KIND) == "line").select(*TICKET_LINES.fieldNames(), BUCKET, "batch_id")
             touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            self._append(tickets, self.tickets_log)
-            self._append(lines, self.lines_log)
-            all_tickets = distinct_tickets(self._read(spark, self.tickets_log, TICKETS, touched).drop("batch_id"))
-            all_lines = self._read(spark, self.lines_log, TICKET_LINES, touched)
-            enriched = enrich_tickets(all_tickets.drop(BUCKET), line_counts(all_lines), self.customers, self.weather)
+            logs = self.logs(spark)
+            for name, log in logs.items():
+                log.append(batch.where(F.col(KIND) == name), batch_id)
+            all_tickets = distinct_tickets(logs["tickets"].read(touched))
+            all_lines = logs["ticket_lines"].read(touched)
+            enriched = enrich_tickets(all_tickets, line_counts(all_lines), self.customers, self.weather)
             (in_buckets(enriched.withColumn(BUCKET, bucket_of(F.col("ticket_id"), self.width)), self.width)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.enriched))
