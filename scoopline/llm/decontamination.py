@@ -4,18 +4,24 @@ A text region that equals a benchmark item up to k edits shares at least
 m + 1 - q * (k + 1) of the item's m + 1 - q character q-grams, all on nearby
 diagonals (place in the text minus place in the item). So shared q-grams are
 counted in overlapping bands of diagonals, and only bands that reach this number
-are aligned. No region within the edit budget is missed.
+are aligned. No region within the edit budget is missed. Items shorter than a q-gram
+allow no edit and are searched for as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoopline.llm.storage import stored
+
 Q = 8
 # Edits allowed per character of an item.
 EDIT_RATE = 0.1
@@ -80,10 +86,20 @@ class PassageIndex:
     starts: np.ndarray
     owners: np.ndarray
     places: np.ndarray
+    short: ahocorasick.Automaton | None
 
 
 def build_index(items: list[tuple[int, str]], rate: float = EDIT_RATE) -> PassageIndex:
-    """Index ``items`` (id, text). Items shorter than a q-gram can't be told from chance and are left out."""
+    """Index ``items`` (id, text); null and empty ones are left out."""
+    short: dict[str, list[int]] = {}
+    for i, t in items:
+        if t and len(t) < Q:
+            short.setdefault(t, []).append(i)
+    automaton = ahocorasick.Automaton() if short else None
+    for t, ids in short.items():
+        automaton.add_word(t, ids)
+    if short:
+        automaton.make_automaton()
     kept = [(i, _characters(t)) for i, t in items if t and len(t) >= Q]
     texts = [t for _, t in kept]
     sizes = np.array([t.size for t in texts], dtype=np.int64)
@@ -96,11 +112,16 @@ def build_index(items: list[tuple[int, str]], rate: float = EDIT_RATE) -> Passag
     present = np.zeros(1 << _TABLE_BITS, dtype=bool)
     present[_slots(grams)] = True
     return PassageIndex([i for i, _ in kept], [t for _, t in items if t and len(t) >= Q], texts, budgets, sizes + 1 - Q * (budgets + 1), present,
-                        distinct, np.append(starts, grams.size), owners[order], places[order])
+                        distinct, np.append(starts, grams.size), owners[order], places[order], automaton)
 
 
 def find_passages(text: str | None, index: PassageIndex) -> list[dict]:
     """Items of ``index`` that ``text`` holds within their edit budget, with the fewest edits found."""
+    short = {i for _, ids in index.short.iter(text) for i in ids} if text and index.short else ()
+    return [{"item_id": i, "edits": 0} for i in sorted(short)] + _long_passages(text, index)
+
+
+def _long_passages(text: str | None, index: PassageIndex) -> list[dict]:
     if not text or len(text) < Q or not index.items:
         return []
     characters = _characters(text)
@@ -138,35 +159,53 @@ def find_passages(text: str | None, index: PassageIndex) -> list[dict]:
     return [{"item_id": index.ids[owner], "edits": edits} for owner, edits in sorted(found.items())]
 
 
-def leaked_items(text: Column, benchmark: DataFrame, rate: float = EDIT_RATE) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) that a text holds, as an array of (item_id, edits).
+def _indexes(benchmark: DataFrame, rate: float) -> Iterator[tuple[Broadcast, bool]]:
+    """The index of one part of ``benchmark`` after another, and whether it is the only one.
 
-    Null and empty texts hold none, on either side. The benchmark is collected
-    and broadcast in parts of bounded size.
+    One part at a time is in the driver's memory and broadcast: of several, each
+    is released before the next one is made.
     """
     context = benchmark.sparkSession.sparkContext
     size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = -(-size // INDEX_CHARACTERS)
+    for part in range(parts):
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text")
+        shared = context.broadcast(build_index([tuple(r) for r in rows.collect()], rate))
+        yield shared, parts == 1
+        if parts > 1:
+            shared.destroy()
 
-    def lookup(part: int) -> Column:
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        shared = context.broadcast(build_index([tuple(r) for r in rows.select("item_id", "text").collect()], rate))
 
-        @F.pandas_udf("array<struct<item_id:bigint,edits:int>>")
-        def find(texts: pd.Series) -> pd.Series:
-            return pd.Series([find_passages(t, shared.value) for t in texts], dtype=object)
+def _held(text: Column, index: Broadcast) -> Column:
+    """The items of ``index`` that a text holds, as an array of (item_id, edits)."""
+    @F.pandas_udf("array<struct<item_id:bigint,edits:int>>")
+    def find(texts: pd.Series) -> pd.Series:
+        return pd.Series([find_passages(t, index.value) for t in texts], dtype=object)
 
-        return find(text)
-
-    return F.concat(F.array().cast("array<struct<item_id:bigint,edits:int>>"), *map(lookup, range(parts)))
+    return find(text)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``edits`` for every document that holds a benchmark item; clean documents have no row."""
-    return documents.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark, rate)).alias("leak")).select(
-        "doc_id", "leak.item_id", "leak.edits")
+    """``doc_id``, ``item_id`` and ``edits`` for every document that holds an item of ``benchmark`` (``item_id``, ``text``).
+
+    Clean documents have no row. Null and empty texts hold nothing, on either
+    side. A benchmark of several parts is searched for part by part, and each
+    part's leaks are stored.
+    """
+    found = documents.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("int").alias("edits")).limit(0)
+    for index, only in _indexes(benchmark, rate):
+        leaks = documents.select("doc_id", F.explode(_held(F.col("text"), index)).alias("leak")).select(
+            "doc_id", "leak.item_id", "leak.edits")
+        if only:
+            return leaks
+        found = found.unionByName(stored(leaks, "benchmark-leaks"))
+    return found
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    return documents.where(F.size(leaked_items(F.col("text"), benchmark, rate)) == 0)
+    """``documents`` without those that hold a benchmark item; see :func:`find_leaks`."""
+    for index, only in _indexes(benchmark, rate):
+        documents = documents.where(F.size(_held(F.col("text"), index)) == 0)
+        if not only:
+            documents = stored(documents, "without-leaks")
+    return documents

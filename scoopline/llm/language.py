@@ -1,9 +1,9 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts hashed one- to three-character sequences per language and turns
-them into a matrix of log probabilities, languages by buckets. The matrix has a
-fixed size whatever the corpus, and is broadcast; every text is scored by
-summing the columns of its own sequences.
+them into a matrix of log probabilities, languages by buckets. The matrix is broadcast; it takes
+128 KB per label, whatever the corpus, so less than 1 GB for all living languages.
+Every text is scored by summing the columns of its own sequences.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
 # Expected number of training documents per language; more make no measurable difference.
 TRAINING_DOCUMENTS = 5000
-# Languages kept, most documents first; bounds the broadcast matrix to 64 MB.
-MAX_LANGUAGES = 500
+# Languages whose counts a task holds at once.
+COUNTED_LANGUAGES = 200
 # How far the mean log probability of a text may lie below its language's, in standard deviations of a single
 # sequence: for any text, and for chance, which shrinks with the root of the number of characters.
 SLACK, CHANCE = 0.8, 4.0
@@ -58,13 +58,10 @@ def ngram_buckets(text: str) -> np.ndarray:
 
 def _training_rows(labelled: DataFrame, per_language: int) -> tuple[DataFrame, dict[str, int]]:
     """A part of each language's rows, chosen by hash, with ``per_language`` rows expected at most."""
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
-    chosen = F.lit(False)
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_documents")).collect()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    for lang, n in counts.items():
-        chosen = chosen | ((F.col("lang") == lang) & (draw < per_language / n))
-    return labelled.where(chosen), counts
+    known = labelled.sparkSession.createDataFrame(counts, "lang string, _documents long")
+    return labelled.join(F.broadcast(known), "lang").where(draw * F.col("_documents") < per_language), dict(counts)
 
 
 def fit_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -79,13 +76,20 @@ def fit_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            while totals:
+                lang, own = totals.popitem()
+                used = np.flatnonzero(own)
+                yield pd.DataFrame({"lang": lang, "bucket": used, "n": own[used]})
+
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"], strict=True):
+                if lang not in totals and len(totals) == COUNTED_LANGUAGES:
+                    yield from counted()
                 own = totals.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
                 own += np.bincount(ngram_buckets(text), minlength=BUCKETS)
-        for lang, own in totals.items():
-            used = np.flatnonzero(own)
-            yield pd.DataFrame({"lang": lang, "bucket": used, "n": own[used]})
+        yield from counted()
 
     table = (rows.select("text", "lang").mapInPandas(count, "lang string, bucket int, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()) if languages else pd.DataFrame()
@@ -100,8 +104,9 @@ def fit_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -
 def _evidence(buckets: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Log probability of all sequences of a text under each language."""
     evidence = np.zeros(len(model.languages))
-    for start in range(0, buckets.size, 1 << 20):
-        evidence += model.weights[buckets[start:start + (1 << 20)]].sum(axis=0, dtype=np.float64)
+    step = (1 << 22) // max(4, len(model.languages))
+    for start in range(0, buckets.size, step):
+        evidence += model.weights[buckets[start:start + step]].sum(axis=0, dtype=np.float64)
     return evidence
 
 

@@ -9,9 +9,10 @@ of bins are bucket keys; similar documents share at least one bucket.
 Documents with equal sets form a class and go on as one. In each bucket every
 class is compared with one centre, so a bucket of any size gives only as many
 candidate pairs as it has members. Confirmed links join classes into components.
-What a star can't see, a link between two members that don't resemble the centre
-or hang on different components, is found afterwards: buckets that still hold
-several components are compared across these until none is left to compare.
+What a star can't see is a link between two members that don't resemble the centre.
+So buckets that still hold several components get other centres, round after round,
+as long as this joins components. Only what is apart even then is compared pair by
+pair, across components.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from scoopline.llm.storage import stored
 # 40 bands of 5 bins: a pair of similarity 0.8 shares no band once in ten million times.
 BANDS, BAND_ROWS = 40, 5
 BINS = BANDS * BAND_ROWS
+# Rounds of stars at most; what they leave apart is compared in any case.
+ROUNDS = 3
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -131,6 +134,24 @@ def _star_pairs(members: DataFrame) -> DataFrame:
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def _mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their component, of the buckets that hold several components."""
+    placed = members.join(roots, "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(mixed.select("bucket"), "bucket")
+
+
+def _other_stars(members: DataFrame, turn: int) -> DataFrame:
+    """Each member of a mixed bucket with one of the bucket's other components, as distinct pairs ``a`` < ``b``.
+
+    Every bucket draws its own centre, a new one each ``turn``, so a member meets at most as many others as it has buckets.
+    """
+    centres = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "node").alias("draw"), "node", "root")).alias("c"))
+    return members.join(centres.select("bucket", "c.node", F.col("c.root").alias("centre_root")).withColumnRenamed("node", "centre"), "bucket").where(
+        "root != centre_root").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
@@ -141,17 +162,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that may still be similar, among buckets that hold several.
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that may still be similar, among the members of mixed buckets.
 
     Sets with enough in common share one of their rarest shingles: with shingles
     ordered by frequency, the share that may differ and one more are enough to
     look at. The places of the first common shingle bound what can follow.
     """
-    placed = members.join(roots, "node", "left").select(
-        "bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    nodes = placed.join(mixed, "bucket").select("node", "root").distinct()
+    nodes = members.select("node", "root").distinct()
     shingles = stored(sets.join(nodes, "node").select(
         "node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("s")), "mixed-shingles")
     frequency = shingles.groupBy("s").agg(F.count(F.lit(1)).alias("f"))
@@ -180,12 +198,13 @@ def find_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
     Documents are linked if at least ``percent`` per cent of their shingles of
     ``size`` words, taken together, are common to both. ``component_id`` is the
     smallest ``doc_id`` reachable over links. A document without words is linked
-    with nothing. Rows that repeat a ``doc_id`` count as one document. Other
+    with nothing. Rows that repeat a ``doc_id`` count as one document. Rows without
+    one join the component of an equal text, if any, and never name it. Other
     columns aren't read.
     """
     texts = documents.select("doc_id", "text")
     rows = stored(texts.select("doc_id", _sketched(F.col("text"), size).alias("k")).select("doc_id", "k.*"), "sketches")
-    classes = stored(rows.where("n > 0").groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    classes = stored(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                      .select("h1", "h2", F.col("first.doc_id").alias("node"), "first.bands"), "classes")
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -194,7 +213,15 @@ def find_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
         F.col("doc_id").alias("node"), _shingles(F.col("text"), size).alias("shingles")), "shingle-sets")
     links = stored(_confirmed(_star_pairs(members), sets, percent), "links")
     roots = connected_components(links)
-    more = stored(_confirmed(_remaining_pairs(members, sets, roots, percent), sets, percent), "links")
+    for turn in range(ROUNDS):
+        mixed = stored(_mixed_members(members, roots), "mixed-buckets")
+        more = stored(_confirmed(_other_stars(mixed, turn), sets, percent), "links")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        roots = connected_components(links)
+    mixed = _mixed_members(members, roots)
+    more = stored(_confirmed(_remaining_pairs(mixed, sets, percent), sets, percent), "links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
     return (rows.join(classes.select("h1", "h2", "node"), ["h1", "h2"], "left").join(roots, "node", "left")
@@ -203,7 +230,15 @@ def find_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with only the smallest ``doc_id`` of every component of near-duplicates."""
+    """``documents`` with only the smallest ``doc_id`` of every component of near-duplicates.
+
+    Of rows that repeat a ``doc_id`` one stays. Rows without a ``doc_id`` stay.
+    """
     found = find_near_duplicates(documents, size, percent)
     dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = stored(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id"]))

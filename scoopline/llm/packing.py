@@ -39,12 +39,13 @@ SPARE = 0.001
 ROWS_PER_PARTITION = 200_000
 
 
-def cut_documents(documents: DataFrame, capacity: int, folder: str | None = None) -> DataFrame:
+def cut_documents(documents: DataFrame, capacity: int, folder: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenize ``documents`` and cut the long ones into pieces of ``capacity`` tokens, the first piece the rest.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` (tokens of the document before
     it), ``length`` and ``ids_crc32`` over the ids as little-endian 32-bit
     integers. A document's last id is 2; a null text is that id alone.
+    ``with_ids`` adds the piece's ``ids`` themselves.
     """
     folder = folder or tokenizer_dir()
 
@@ -55,12 +56,12 @@ def cut_documents(documents: DataFrame, capacity: int, folder: str | None = None
                 ids = np.append(encode(text, folder) if text else [], END_OF_DOCUMENT).astype("<u4")
                 first = (ids.size - 1) % capacity + 1
                 edges = [0, *range(first, ids.size + 1, capacity)]
-                rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b].tobytes()))
+                rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b].tobytes()), *([ids[a:b].astype(np.int32)] if with_ids else []))
                          for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
 
     return documents.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else ""))
 
 
 def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,14 +201,16 @@ def place_items(items: DataFrame, capacity: int) -> DataFrame:
     return reduce(DataFrame.unionByName, placements)
 
 
-def pack_documents(documents: DataFrame, capacity: int = 1024, folder: str | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, capacity: int = 1024, folder: str | None = None, with_ids: bool = False) -> DataFrame:
     """Pack all ``documents`` (``doc_id``, ``text``) into sequences of at most ``capacity`` tokens.
 
     Returns the pieces of ``cut_documents`` with ``sequence_id`` and ``offset``;
     the offsets of a sequence leave no gap from 0 on. Repeated rows are packed
-    each; other columns aren't read; an empty table gives no pieces.
+    each; other columns aren't read; an empty table gives no pieces. A trainer
+    needs the token ``ids`` as well, which ``with_ids`` adds; a sequence is its
+    pieces' ids in the order of their offsets.
     """
-    pieces = stored(cut_documents(documents, capacity, folder).withColumn("item", F.monotonically_increasing_id()),
+    pieces = stored(cut_documents(documents, capacity, folder, with_ids).withColumn("item", F.monotonically_increasing_id()),
                     "pieces")
     placed = place_items(pieces.select(F.col("item").alias("id"), F.col("length").alias("size")), capacity)
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "item").rowsBetween(

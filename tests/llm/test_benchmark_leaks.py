@@ -1,5 +1,6 @@
 import random
 
+from scoopline.llm import decontamination
 from scoopline.llm.decontamination import edit_budget, find_leaks, remove_leaks
 from tests.llm.tables import documents
 
@@ -55,3 +56,12 @@ def test_only_leaking_documents_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 3]
     assert remove_leaks(table, benchmark.limit(0)).count() == 4
     assert remove_leaks(table.limit(0), benchmark).count() == 0
+
+
+def test_short_items_and_a_benchmark_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_CHARACTERS", 20)
+    items = [(1, "kiwi 7"), (2, "é"), (3, "a whole sentence of the benchmark"), (4, "kiwi 7"), (5, "another one of its sentences")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = documents(spark, [(1, "two kiwi 7 times"), (2, "kiwi  7"), (3, "café and a whole sentence of the benchmark"), (4, None)])
+    assert {tuple(r) for r in find_leaks(table, benchmark).collect()} == {(1, 1, 0), (1, 4, 0), (3, 2, 0), (3, 3, 0)}
+    assert sorted(r.doc_id for r in remove_leaks(table, benchmark).collect()) == [2, 4]

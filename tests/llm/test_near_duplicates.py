@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from scoopline.llm import near_duplicates
 from scoopline.llm.components import connected_components
 from scoopline.llm.near_duplicates import find_near_duplicates, keep_one_of_each
 from tests.llm.tables import documents
@@ -79,3 +80,38 @@ def test_components_of_chains_stars_and_random_links(spark):
     want = smallest_reachable({n for link in links for n in link}, links)
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {(r.node, r.root) for r in got} == {(n, root) for n, root in want.items() if n != root}
+
+
+def test_compared_pairs_grow_with_the_documents(spark, monkeypatch):
+    """Form letters: much fixed text and fields of a few values each, so that all are alike and some alike enough."""
+    rng = random.Random(3)
+    confirm, compared = near_duplicates._confirmed, []
+
+    def counted(pairs, *rest):
+        pairs = pairs.cache()
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    totals = []
+    for n in (300, 1200):
+        letters = []
+        for i in range(n):
+            words = [f"fixed{j}" for j in range(300)]
+            for field in range(18):
+                words.insert(field * 17, f"field{field}value{rng.randrange(4)}")
+            letters.append((i, " ".join(words)))
+        compared.clear()
+        found = find_near_duplicates(documents(spark, letters), 3, 85)
+        assert found.select("component_id").distinct().count() < n / 10
+        totals.append(sum(compared))
+    assert totals[1] < 6 * totals[0] and totals[1] < 0.2 * 1200 * 1199 / 2
+
+
+def test_repeated_rows_and_rows_without_id(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    table = documents(spark, [(4, text), (4, text), (None, text), (9, text), (None, "alone here"), (5, "quite another text")])
+    found = {(r.doc_id, r.component_id) for r in find_near_duplicates(table).collect()}
+    assert found == {(4, 4), (None, 4), (9, 4), (None, None), (5, 5)}
+    assert sorted(keep_one_of_each(table).collect(), key=str) == sorted(
+        documents(spark, [(4, text), (None, text), (None, "alone here"), (5, "quite another text")]).collect(), key=str)

@@ -3,6 +3,8 @@ import os
 import random
 
 import corpus_pipeline
+from scoopline.llm.packing import END_OF_DOCUMENT
+from scoopline.llm.tokens import tokenizer, tokenizer_dir
 
 
 def test_each_stage_takes_effect(spark, scratch):
@@ -30,7 +32,16 @@ def test_each_stage_takes_effect(spark, scratch):
         if name == "personal-data":
             assert docs.where("doc_id = 6").first().text.endswith(" [email]")
     assert kept == [[0, 1, 2, 3, 6], [0, 1, 3, 6], [0, 1, 6], [0, 1, 6], [0, 1, 6]]
-    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {0, 1, 6}
+    # The tokens of every sequence, read in order, are the redacted texts.
+    read = {}
+    for r in sorted(corpus_pipeline.run(spark, scratch).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequence = read.setdefault(r.sequence_id, [])
+        assert len(sequence) == r.offset and len(r.ids) == r.length
+        sequence += r.ids
+    codec = tokenizer(tokenizer_dir())
+    end = codec.decode([END_OF_DOCUMENT])
+    got = "".join(codec.decode(ids) for ids in read.values()).split(end)
+    assert sorted(got) == sorted(["", texts[0], copied, texts[6].replace("a.b@c.de", "[email]")])
 
 
 def test_no_documents(spark, sf001, scratch):

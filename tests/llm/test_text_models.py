@@ -27,6 +27,18 @@ def test_texts_without_letters_have_no_language(spark):
     assert language.identify_languages(table.limit(0), model).count() == 0
 
 
+def test_rare_languages_among_many_are_learned(spark):
+    """600 languages, made up for the test, of which each has a letter sequence of its own."""
+    def text(n, i):
+        return " ".join(f"{chr(0x4E00 + n)}{chr(0x4E00 + (n * 7 + k) % 900)}" for k in range(i, i + 12))
+
+    rows = [(n * 10 + i, text(n, i), f"l{n:03}") for n in range(600) for i in range(3 if n < 300 else 1)]
+    model = language.fit_languages(documents(spark, rows))
+    assert len(model.languages) == 600
+    found = language.identify_languages(documents(spark, [(n, text(n, 5)) for n in (3, 299, 300, 599)]), model)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {3: "l003", 299: "l299", 300: "l300", 599: "l599"}
+
+
 def test_without_labels_every_language_is_unknown(spark):
     table = documents(spark, [(1, "some text"), (2, None)])
     found = language.identify_languages(table, language.fit_languages(table))
