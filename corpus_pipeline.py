@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of fixed length."""
-    return packing.pack_documents(docs, SEQUENCE_TOKENS)
+    """Place every document's tokens in sequences of fixed length, and give the tokens."""
+    return packing.pack_documents(docs, SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir`` and return the packed pieces."""
+    """Apply all stages to the documents of ``sf_dir`` and return the packed pieces with their token ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
