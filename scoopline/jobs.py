@@ -145,6 +145,17 @@ def channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.channel_mix(t.tickets, t.ticket_lines)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returning customers and their spend per month of first purchase and later month."""
+    return N.customer_retention(load_tables(spark, source_dir).tickets)
+
+
+def demand_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What warmth, rain, holidays and weekdays add to or take from a day's tickets."""
+    t = load_tables(spark, source_dir)
+    return N.demand_drivers(t.tickets, t.weather)
+
+
 def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days since each customer's last purchase, with purchases, spend and a recency band."""
     t = load_tables(spark, source_dir)
@@ -333,6 +344,11 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return _forecast(load_tables(spark, source_dir))
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast's errors over months already past, against repeating last year's month."""
+    return M.forecast_backtest(_monthly(load_tables(spark, source_dir)))
+
+
 def segment_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast per customer segment's monthly series."""
     t = load_tables(spark, source_dir)
@@ -558,6 +574,11 @@ def etl_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.etl_refresh(spark, source_dir, _lake(spark))
 
 
+def standardized_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the customers with official labels, set those with unknown labels aside, and return all."""
+    return R.standardize_customers(spark, source_dir, _lake(spark))
+
+
 def forecast_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the forecast and the production plan and report their rows."""
     return R.forecast_refresh(spark, source_dir, _lake(spark))

@@ -252,6 +252,36 @@ def forecast_sales(monthly: DataFrame, keys=(), horizon: int = HORIZON, min_mont
     return require_history(out, features, min_months) if not list(keys) else out
 
 
+BACKTEST_MONTHS = 24
+
+
+def forecast_backtest(monthly: DataFrame, least_history: int = BACKTEST_MONTHS, horizon: int = HORIZON) -> DataFrame:
+    """Forecasts made from every earlier month of the series, next to what came and to last year's month.
+
+    Every origin is a series of its own that ends there, so all are fitted in one
+    job, each on its own past only. The monthly rows are checkpointed; they are few,
+    and so are their repetitions.
+    """
+    shared_dir(monthly.sparkSession)
+    monthly = monthly.select("year", "month", "period", "total_sales", "tickets").checkpoint()
+    in_order = monthly.select("*", F.row_number().over(Window.orderBy("year", "month")).alias("_n"),
+                              F.count(F.lit(1)).over(Window.partitionBy()).alias("_months"))
+    first = F.greatest("_n", F.lit(least_history))
+    histories = in_order.where(first < F.col("_months")).withColumn("_origin", F.explode(F.sequence(first, F.col("_months").cast("int") - 1)))
+    origins = in_order.select(F.col("_n").alias("_origin"), F.col("period").alias("origin"), (F.col("year") * 12 + F.col("month")).alias("_last"))
+    forecast = forecast_sales(histories.select("_origin", "year", "month", "total_sales", "tickets"), ["_origin"], horizon)
+    actual = monthly.select("year", "month", F.col("total_sales").alias("actual_sales"), F.col("tickets").alias("actual_tickets"))
+    last_year = monthly.select((F.col("year") + 1).alias("year"), "month", F.col("total_sales").alias("last_year_sales"))
+
+    def error(sales: str) -> Column:
+        return F.when(F.col("actual_sales") != 0, 100 * F.abs(F.col(sales) - F.col("actual_sales")) / F.col("actual_sales"))
+
+    return forecast.join(origins, "_origin").join(actual, ["year", "month"]).join(last_year, ["year", "month"], "left").select(
+        "origin", (F.col("year") * 12 + F.col("month") - F.col("_last")).cast("int").alias("horizon"), "period",
+        F.col("total_sales").alias("forecast_sales"), F.col("tickets").alias("forecast_tickets"), "actual_sales", "actual_tickets",
+        "last_year_sales", error("total_sales").alias("error_pct"), error("last_year_sales").alias("last_year_error_pct"))
+
+
 def production_plan(performance: DataFrame, forecast: DataFrame, summary: DataFrame,
                     default_units_per_ticket: float = DEFAULT_UNITS_PER_TICKET) -> DataFrame:
     """Suggested daily units per product for the first forecast month.

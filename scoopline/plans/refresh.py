@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scoopline.operators import baskets as B
 from scoopline.operators import forecast as M
+from scoopline.operators import labels as L
 from scoopline.operators import products as P
 from scoopline.operators import quality as Q
 from scoopline.operators import sales as S
@@ -197,3 +198,16 @@ def constraint_check(spark: SparkSession, source_dir: str, lake_dir: str) -> Dat
     violations = Q.constraint_violations(t.as_dict())
     stored = {name: _written(spark, df, f"{lake_dir}/quarantine/{name}", ["rule"]) for name, df in violations.items()}
     return Q.violation_counts(stored)
+
+
+def standardize_customers(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
+    """Store the customers with official labels and return them.
+
+    Customers with a label that fits none are set aside as they were, with the
+    names of these columns, under ``quarantine/customer_labels``.
+    """
+    customers = load_tables(spark, source_dir).customers
+    stored = _written(spark, L.standardized_customers(customers), f"{lake_dir}/silver/standardized_customers")
+    rejected = stored.where("rejected != ''").select("customer_id", "rejected")
+    replace_table(customers.join(rejected, "customer_id"), f"{lake_dir}/quarantine/customer_labels")
+    return stored
