@@ -27,6 +27,7 @@ from scoopline.operators import quality as Q
 from scoopline.operators import sales as S
 from scoopline.operators import silver as V
 from scoopline.operators import staffing as O
+from scoopline.plans import cards as K
 from scoopline.plans import refresh as R
 from scoopline.plans import upsert as U
 from scoopline.session import is_folder, new_run_dir, shared_dir
@@ -594,6 +595,14 @@ def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.constraint_check(spark, source_dir, _lake(spark))
 
 
+def dashboard_snapshot(spark: SparkSession, source_dir: str, period: str = D.DEFAULT_WEEK, year: int | None = None,
+                       segment: str | None = None, shift: str | None = None) -> DataFrame:
+    """Store the tables of both refreshes and answer all dashboard cards from them, in one long table."""
+    lake = new_run_dir(spark, "dashboard")
+    K.store_dashboard_tables(spark, source_dir, lake)
+    return K.dashboard_snapshot(spark, lake, period, year, segment, shift)
+
+
 def sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the tickets in arrival batches, then re-send the first batch, and return the merged table.
 

@@ -197,12 +197,12 @@ def peak_forecast_tickets(forecast: DataFrame) -> DataFrame:
 
 
 def next_month_revenue(forecast: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Forecast revenue of one forecast month, by default the first."""
-    if year is None or month is None:
+    """Forecast revenue of one forecast month, by default the first. A year or month given alone chooses all that match."""
+    if year is None and month is None:
         first = forecast.select(F.min(F.struct("year", "month")).alias("_f")).scalar()
         chosen = forecast.where((F.col("year") == first.getField("year")) & (F.col("month") == first.getField("month")))
     else:
-        chosen = forecast.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
+        chosen = _maybe(_maybe(forecast, "year", year), "month", month)
     return chosen.select("month_name", "total_sales")
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoopline.operators import dashboard as D
+from scoopline.operators.forecast import MIN_MONTHS
+from scoopline.operators.union import long_form
+from scoopline.plans.refresh import forecast_refresh_tables, refresh_tables
 from scoopline.sources.files import read_mart
 
 # Card, the stored table it reads and the kind of rows it needs of it.
@@ -48,3 +53,61 @@ def stored_card(spark: SparkSession, lake_dir: str, name: str, **filters) -> Dat
     """The card ``name`` over the tables stored under ``lake_dir``; ``filters`` are the card's own parameters."""
     card, table, kind = CARDS[name]
     return card(read_mart(spark, f"{lake_dir}/{table}", kind), **filters)
+
+
+# The columns that name a card's rows; cards not listed have a single row.
+CARD_KEYS = {
+    "monthly_tickets": ["year_text", "month"],
+    "monthly_revenue": ["year", "month"],
+    "spend_by_business_type": ["business_type"],
+    "customers_by_segment": ["segment"],
+    "segment_revenue": ["segment"],
+    "wholesale_best_sellers": ["flavor", "category"],
+    "wholesale_avg_quantity": ["product_id"],
+    "wholesale_margin": ["flavor", "category"],
+    "segment_basket": ["segment"],
+    "basket_summary_card": ["kind"],
+    "basket_distribution_card": ["kind", "lines"],
+    "category_revenue": ["category"],
+    "product_profitability": ["product_id"],
+    "popular_products": ["product_id"],
+    "shift_workload": ["shift"],
+    "shift_headcount": ["shift"],
+    "avg_tickets_by_hour": ["hour"],
+    "payment_by_weekday": ["payment_method", "weekday"],
+    "payment_transactions": ["payment_method"],
+    "payment_fees": ["payment_method"],
+    "flavor_profitability": ["flavor"],
+    "category_margin": ["category"],
+    "forecast_card": ["month_name"],
+    "production_card": ["flavor", "category"],
+    "production_today": ["flavor", "category"],
+    "production_by_flavor": ["flavor"],
+}
+
+
+def store_dashboard_tables(spark: SparkSession, source_dir: str, lake_dir: str) -> None:
+    """Run both refreshes, the forecast only if the history is long enough for one."""
+    stored = refresh_tables(spark, source_dir, lake_dir)
+    months = stored["period_sales_mart"].where("kind = 'mensual'").count()
+    if months >= MIN_MONTHS and not stored["product_performance"].isEmpty():
+        forecast_refresh_tables(spark, source_dir, lake_dir)
+
+
+def dashboard_snapshot(spark: SparkSession, lake_dir: str, period: str = D.DEFAULT_WEEK, year: int | None = None,
+                       segment: str | None = None, shift: str | None = None) -> DataFrame:
+    """All cards in one long table, from the stored tables alone: ``card``, ``item``, ``field``, ``number``, ``text``.
+
+    Each filter goes to every card that has it, except that the next month's
+    revenue stays the next month's. Other filters need no new refresh. Cards whose
+    table was never stored, such as a forecast without enough history, have no rows.
+    """
+    filters = {"period": period, "year": year, "segment": segment, "shift": shift}
+    cards = {}
+    for name, (card, _, _) in CARDS.items():
+        own = {} if name == "next_month_revenue" else {p: filters[p] for p in inspect.signature(card).parameters if p in filters}
+        try:
+            cards[name] = stored_card(spark, lake_dir, name, **own)
+        except FileNotFoundError:
+            continue
+    return long_form(cards, {name: CARD_KEYS.get(name, []) for name in cards}, "card")

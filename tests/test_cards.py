@@ -34,6 +34,7 @@ def test_forecast_cards(forecast):
     assert listed(D.peak_forecast_tickets(forecast)) == [(130,)]
     assert listed(D.next_month_revenue(forecast)) == [("Diciembre", 1200.0)]
     assert listed(D.next_month_revenue(forecast, 2025, 2)) == [("Febrero", 900.5)]
+    assert listed(D.next_month_revenue(forecast, month=1)) == [("Enero", 1000.0)]
     assert listed(D.peak_forecast_tickets(forecast.limit(0))) == []
 
 

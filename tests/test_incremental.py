@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoopline import jobs
-from scoopline.plans.incremental import MART_KEYS, IncrementalMarts, long_form
+from scoopline.operators.union import long_form
+from scoopline.plans.incremental import MART_KEYS, IncrementalMarts
 from scoopline.sources.tables import load_tables
 
 
 def values(marts):
-    rows = [tuple(r) for r in long_form(marts).collect()]
+    rows = [tuple(r) for r in long_form(marts, MART_KEYS).collect()]
     out = {r[:3]: r[3:] for r in rows}
     assert len(out) == len(rows)
     return out
