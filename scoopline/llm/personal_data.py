@@ -3,11 +3,12 @@
 Four kinds are searched: e-mail addresses, IPv4 addresses, payment cards and
 international phone numbers. A match whose form can be checked (address parts,
 Luhn digit, number of digits) is kept or dropped by that check. Two wider
-generators propose further candidates, such as phone numbers without a country
-code and spelled-out e-mail addresses. Gradient-boosted trees learn from the
-checked matches how the form and the words before a match tell personal data
-from other numbers, and a threshold per kind, set on held-out matches, decides
-on the unchecked candidates.
+generators propose further candidates: any separated run of digits that could be a
+national phone number, and spelled-out e-mail addresses. Their form alone can't tell
+a phone number from an order number, so gradient-boosted trees learn from labelled
+example phrases, together with the checked matches of the texts themselves, how form
+and the words before a match decide. A threshold per kind, set on held-out matches,
+selects among the unchecked candidates.
 
 Everything is built of DataFrame expressions. The trees see one weighted row
 per distinct combination of features, of which there are a few thousand at most
@@ -21,7 +22,7 @@ from functools import reduce
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoopline.llm.storage import stored
@@ -38,7 +39,7 @@ GENERATORS = [
     ("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
     ("card", r"[0-9](?:[ -]?[0-9])++", True),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", True),
-    ("phone", r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])", False),
+    ("phone", r"(?<![0-9+.,/-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}+(?:[ ./-][0-9]{2,8}+){0,5}+(?![0-9])", False),
     ("email", rf"(?<![{_NAME}])[{_NAME}]{{1,64}}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{{1,63}}+"
               r"(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z]{2,20}+){1,4}", False),
 ]
@@ -49,12 +50,20 @@ _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
 # Words shortly before a match, by what they announce.
 CONTEXT = [
-    r"(?i)\b(?:phone|tel|telephone|call|fax|mobile|cell)\b",
+    r"(?iu)\b(?:(?:tele|mobil|smart)?(?:ph|f)[oó]n[eo]?|t[eé]l(?:[eé]phone)?|call|fax|mobile?|cell|handy|anruf|m[oó]vil|portable)\b",
     r"(?i)\b(?:e-?mail|mail|contact|write|reach)\b",
     r"(?i)\b(?:card|visa|mastercard|amex|payment|account)\b",
     r"(?i)\b(?:ip|server|host|address|client)\b",
     r"(?i)\b(?:version|order|invoice|isbn|serial|part|ticket|no)\b",
 ]
+
+# Made-up phrases to learn from: what stands before a number that is a phone number, or before the same number when
+# it isn't one, and spelled-out addresses, which are personal data anywhere.
+CALLED = ["call ", "phone: ", "Tel. ", "Telefon ", "teléfono ", "téléphone : ", "fax ", "mobile ", "cell "]
+NOT_CALLED = ["order number ", "invoice ", "serial no. ", "version ", "ticket ", "", "in the years ", "rooms ", "account ", "card ",
+              "server ", "about "]
+NUMBERS = ["555-123-4567", "(555) 123-4567", "01 23 45 67 89", "030 1234567", "0171 234 56 78", "93 123 45 67", "089/1234567"]
+ADDRESSES = ["john [at] example [dot] org", "info(at)example.com", "jane.roe (at) example.org", "a_b [at] mail.example.com"]
 FEATURES = ["kind", "digits", "separators", "plus", "bracket", "context", "glued"]
 # Share of held-out matches above a threshold that must be personal data.
 PRECISION = 0.95
@@ -108,8 +117,11 @@ def _matches(text: Column, number: int) -> Column:
     spans = F.flatten(F.transform(held, lambda both: F.when(
         F.size(both["parts"]) > 2, found(both)).otherwise(F.array().cast(
             "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string,after:string>>"))))
-    return F.transform(spans, lambda s: s.withField(
-        "valid", _passes(kind, s["value"]) if checked else F.lit(None).cast("boolean")))
+    if not checked:
+        plausible = spans if kind == "email" else F.filter(
+            spans, lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")).between(7, 15))
+        return F.transform(plausible, lambda s: s.withField("valid", F.lit(None).cast("boolean")))
+    return F.transform(spans, lambda s: s.withField("valid", _passes(kind, s["value"])))
 
 
 def candidates(text: Column) -> Column:
@@ -134,23 +146,38 @@ def _key(c: Column) -> Column:
     return F.concat_ws(",", *[f.cast("string") for f in _features(c)])
 
 
+def _examples(spark: SparkSession) -> DataFrame:
+    """The unchecked candidates of the example phrases, with their label as ``valid``."""
+    phrases = [(f"{before}{number}", label) for label, words in ((True, CALLED), (False, NOT_CALLED))
+               for before in words for number in NUMBERS]
+    phrases += [(f"{before}{address}", True) for before in ["write to ", "contact ", "", "or "] for address in ADDRESSES]
+    told = spark.createDataFrame(phrases, "text string, label boolean")
+    return told.select(F.transform(F.filter(candidates(F.col("text")), lambda c: c["valid"].isNull()),
+                                   lambda c: c.withField("valid", F.col("label"))).alias("candidates"))
+
+
 def learn_accepted(found: DataFrame) -> list[str]:
     """Feature combinations whose unchecked candidates count as personal data.
 
-    ``found`` has one array ``candidates`` per text. Without both valid and
-    invalid matches to learn from, no combination is accepted.
+    ``found`` has one array ``candidates`` per text. The texts' checked matches and
+    the example phrases have equal weight, for each kind and label.
     """
-    rows = found.select(F.explode("candidates").alias("c")).select(
-        *[f.alias(n) for f, n in zip(_features(F.col("c")), FEATURES, strict=True)], _key(F.col("c")).alias("key"),
-        F.col("c.valid").alias("valid"),
-        (F.pmod(F.xxhash64("c.value", "c.start"), F.lit(HELD_OUT)) == 0).alias("held_out"))
-    table = stored(rows.groupBy("key", *FEATURES, "valid", "held_out").agg(F.count(F.lit(1)).alias("n")).coalesce(1),
+    def counted(source: DataFrame, example: bool) -> DataFrame:
+        rows = source.select(F.explode("candidates").alias("c")).select(
+            *[f.alias(n) for f, n in zip(_features(F.col("c")), FEATURES, strict=True)], _key(F.col("c")).alias("key"),
+            F.col("c.valid").alias("valid"), F.lit(example).alias("example"),
+            (F.pmod(F.xxhash64("c.value", "c.before", "c.start"), F.lit(HELD_OUT)) == 0).alias("held_out"))
+        return rows.groupBy("key", *FEATURES, "valid", "example", "held_out").agg(F.count(F.lit(1)).alias("_count"))
+
+    own = stored(counted(found, False), "personal-data-features")
+    if own.where("valid IS NULL").isEmpty():
+        return []
+    share = F.col("_count") / F.sum("_count").over(Window.partitionBy("example", "kind", "valid", "held_out"))
+    table = stored(own.unionByName(counted(_examples(found.sparkSession), True)).withColumn("n", share).coalesce(1),
                    "personal-data-features")
     training = table.where("valid IS NOT NULL AND NOT held_out").withColumn("label", F.col("valid").cast("double"))
-    if training.select("label").distinct().count() < 2 or table.where("valid IS NULL").isEmpty():
-        return []
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=10, maxDepth=4, weightCol="n", seed=1, cacheNodeIds=False).fit(
+    model = GBTClassifier(maxIter=10, maxDepth=5, weightCol="n", seed=1, cacheNodeIds=False).fit(
         vectors.transform(training))
     scored = (model.transform(vectors.transform(table))
               .select("key", "kind", "valid", "held_out", "n", vector_to_array("probability")[1].alias("p")).collect())
