@@ -22,8 +22,11 @@ from scoopline.operators import calendar as C
 from scoopline.operators import dashboard as D
 from scoopline.operators import demand as N
 from scoopline.operators import forecast as M
+from scoopline.operators import habits as H
+from scoopline.operators import planning as G
 from scoopline.operators import products as P
 from scoopline.operators import quality as Q
+from scoopline.operators import reconciliation as X
 from scoopline.operators import sales as S
 from scoopline.operators import silver as V
 from scoopline.operators import staffing as O
@@ -157,6 +160,12 @@ def demand_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.demand_drivers(t.tickets, t.weather)
 
 
+def actual_customer_habits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Real favorite flavor, purchase frequency and mean ticket of every customer beside the declared ones."""
+    t = load_tables(spark, source_dir)
+    return H.actual_customer_habits(t.customers, t.tickets, t.ticket_lines, t.products)
+
+
 def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days since each customer's last purchase, with purchases, spend and a recency band."""
     t = load_tables(spark, source_dir)
@@ -378,6 +387,42 @@ def top_production(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.top_production(_plan(load_tables(spark, source_dir)))
 
 
+def ingredient_requirements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingredients of next month's production plan, with the units each goes into."""
+    t = load_tables(spark, source_dir)
+    return G.ingredient_requirements(_plan(t), t.products)
+
+
+def _hours_sold(t: ShopTables) -> DataFrame:
+    """Sales per date and hour, stored once because the plans read these few rows several times."""
+    shared_dir(t.tickets.sparkSession)
+    return S.hour_sums(_calendar(t)).checkpoint()
+
+
+def weekly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three forecast months per week."""
+    t = load_tables(spark, source_dir)
+    return G.weekly_sales_forecast(_forecast(t), _hours_sold(t))
+
+
+def staffing_plan(spark: SparkSession, source_dir: str, min_employees: int = G.MIN_EMPLOYEES) -> DataFrame:
+    """Employees and labor cost per date and shift of the next month."""
+    t = load_tables(spark, source_dir)
+    return G.staffing_plan(_forecast(t), _hours_sold(t), t.shifts, min_employees)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each mart's revenue differs from the tickets' revenue; distinct tickets are stored once for all marts."""
+    t = load_tables(spark, source_dir)
+    shared_dir(spark)
+    tickets = _calendar(t).checkpoint()
+    causes = X.revenue_causes(tickets, t.ticket_lines, t.customers, t.products).checkpoint()
+    return X.revenue_reconciliation(causes, {
+        "monthly_sales": S.monthly_sales(tickets), "weekly_sales": S.weekly_sales(tickets),
+        "hourly_traffic": S.hourly_traffic(tickets), "segment_performance": S.segment_performance(tickets, t.customers),
+        "payment_mix": S.payment_mix(tickets), "product_performance": _performance(t)})
+
+
 # Dashboard cards. Copies of a ticket share its time, so tickets are chosen by time before copies are removed.
 
 def _sold(t: ShopTables, when: Column) -> ShopTables:
