@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from scoopline.operators import baskets as B
 from scoopline.operators import forecast as M
@@ -23,8 +25,8 @@ from scoopline.operators import staffing as O
 from scoopline.operators.silver import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from scoopline.session import shared_dir
 from scoopline.sources.jdbc import read_jdbc
-from scoopline.sources.files import count_documents, current_version, replace_table, write_documents
-from scoopline.sources.schemas import LOAD_ORDER
+from scoopline.sources.files import count_documents, current_version, read_csv, replace_table, write_documents
+from scoopline.sources.schemas import LOAD_ORDER, SOURCE_SCHEMAS
 from scoopline.sources.tables import ShopTables, load_tables, read_table
 
 ETL_TABLES = ["enriched_sales", "product_catalog", "customer_profiles", "period_sales_mart", "hourly_traffic",
@@ -79,6 +81,32 @@ def jdbc_extract(spark: SparkSession, url: str, properties: dict[str, str], lake
     return _counts(stored)
 
 
+def csv_load(spark: SparkSession, export_dir: str, lake_dir: str) -> DataFrame:
+    """Land CSV exports of the six source tables, ``<export_dir>/<table>`` each, and report what arrived.
+
+    Each table replaces earlier content under ``bronze/``, with every row and
+    value as exported. Lines that don't fit the declared columns go to
+    ``quarantine/csv/<table>`` as they stand. The files are parsed once, into a work
+    table that both are taken from. Per table: rows loaded, lines set aside,
+    values that aren't null, and characters in all texts.
+    """
+    report = []
+    for name in LOAD_ORDER:
+        schema = SOURCE_SCHEMAS[name]
+        parsed = _written(spark, read_csv(spark, f"{export_dir}/{name}", schema, damaged="damaged_line"), f"{lake_dir}/work/csv/{name}")
+        fits = F.col("damaged_line").isNull()
+        table = _written(spark, parsed.where(fits).drop("damaged_line"), f"{lake_dir}/bronze/{name}")
+        rejected = _written(spark, parsed.where(~fits).select("damaged_line"), f"{lake_dir}/quarantine/csv/{name}")
+        texts = [F.length(f.name) for f in schema.fields if isinstance(f.dataType, StringType)]
+        filled = reduce(add, [F.count(c) for c in table.columns])
+        characters = reduce(add, [F.coalesce(F.sum(n), F.lit(0)) for n in texts], F.lit(0))
+        report.append(table.agg(F.count(F.lit(1)).alias("row_count"), filled.alias("filled_values"),
+                                characters.cast("long").alias("text_length"))
+                      .select(F.lit(name).alias("table_name"), "row_count",
+                              F.lit(rejected.count()).cast("long").alias("rejected_rows"), "filled_values", "text_length"))
+    return reduce(DataFrame.unionByName, report)
+
+
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """The stored enriched table in its column order (it is partitioned by year)."""
     return spark.read.schema(ENRICHED_SCHEMA).parquet(current_version(spark, path)).select(*ENRICHED_COLUMNS)
@@ -98,7 +126,12 @@ def refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
     submitted when the single table it reads (enriched tickets or baskets) is
     stored.
     """
-    t = load_tables(spark, source_dir)
+    return refresh_tables_of(load_tables(spark, source_dir), lake_dir, parallel_writes)
+
+
+def refresh_tables_of(t: ShopTables, lake_dir: str, parallel_writes: int = 8) -> dict[str, DataFrame]:
+    """:func:`refresh_tables` from tables already at hand."""
+    spark = t.tickets.sparkSession
     silver, gold, work = f"{lake_dir}/silver", f"{lake_dir}/gold", f"{lake_dir}/work"
     with ThreadPoolExecutor(max_workers=max(2, parallel_writes)) as pool:
         def write(df: DataFrame, path: str, partition_by: list[str] | None = None):
@@ -159,8 +192,14 @@ def forecast_refresh_tables(spark: SparkSession, source_dir: str, lake_dir: str,
     a short history or an empty product mart fails the job with no table
     touched.
     """
+    return forecast_refresh_tables_of(load_tables(spark, source_dir), lake_dir, horizon)
+
+
+def forecast_refresh_tables_of(t: ShopTables, lake_dir: str, horizon: int = M.HORIZON) -> dict[str, DataFrame]:
+    """:func:`forecast_refresh_tables` from tables already at hand."""
+    spark = t.tickets.sparkSession
     shared_dir(spark)
-    forecast, plan = forecast_tables(load_tables(spark, source_dir), horizon)
+    forecast, plan = forecast_tables(t, horizon)
     return {
         "monthly_sales_forecast": _written(spark, forecast, f"{lake_dir}/forecast/monthly_sales_forecast"),
         "production_plan": _written(spark, plan, f"{lake_dir}/forecast/production_plan"),

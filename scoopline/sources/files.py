@@ -13,20 +13,38 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scoopline.session import matching_paths
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header row and a declared schema; empty fields become null."""
-    df = spark.read.schema(schema).option("header", True).option("emptyValue", None).csv(path)
+# Quotes inside a value are doubled, and blanks around it belong to it.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, damaged: str | None = None) -> DataFrame:
+    """Read CSV files with a header row and a declared schema; empty fields become null.
+
+    A line that doesn't fit the schema has nulls in place of what can't be read.
+    With ``damaged``, a column of that name holds such lines as they stand and is
+    null for all others; store the result before choosing by it, since Spark reads
+    only the columns that a query needs. Values may hold line breaks, so a file is
+    read by one task: export large tables as many files.
+    """
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, lineSep="\n")
+    if damaged:
+        schema = StructType([*schema.fields, StructField(damaged, StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", damaged)
+    df = reader.schema(schema).csv(path)
     return df.toDF(*[c.lower() for c in df.columns])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV files with a header row; ``mode='append'`` adds files to the folder, 'overwrite' replaces it."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write CSV files with a header row; ``mode='append'`` adds files to the folder, 'overwrite' replaces it.
+
+    Null and empty texts are empty fields.
+    """
+    df.write.mode(mode).options(**CSV_FORMAT, emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def _new_version(path: str) -> str:
