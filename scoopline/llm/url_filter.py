@@ -1,7 +1,7 @@
 """URL filtering: rules first, then a character model learned from what the rules decided.
 
-URLs that a rule allows or blocks train two variable-order Markov models of the
-characters in host and path, one for each verdict. A URL without a rule gets the
+URLs that a rule allows or blocks train two variable-order Markov models of their
+characters after ``://``, one for each verdict. A URL without a rule gets the
 length-normalised difference of its log likelihoods under the two, and is allowed
 where this reaches a threshold calibrated on URLs held out of training.
 
@@ -19,18 +19,19 @@ from scoopline.llm.storage import stored
 
 ORDER = 4
 HELD_OUT = 5
-# Sequences in the model that may be broadcast; a larger model is joined by shuffle.
+# Sequences that may be broadcast, shortest first; the rest of a larger model is joined by shuffle.
 BROADCAST_SEQUENCES = 500_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Start and end of a URL in its character sequence.
 _EDGE = "\n"
 
 
-def split_url(url: Column) -> tuple[Column, Column]:
-    """Lower-cased host and path of a URL; both empty where it is null or has no ``://``."""
+def split_url(url: Column) -> tuple[Column, Column, Column]:
+    """Lower-cased host, path, and the rest of a URL; all empty where it is null or has no ``://``."""
     rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)\z", 1), F.lit(""))
     return (F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), _UPPER, _LOWER),
-            F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
+            F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1),
+            F.regexp_extract(rest, r"(?s)^[^?#]*(.*)\z", 1))
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -48,9 +49,13 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _characters(urls: DataFrame) -> DataFrame:
-    """One row per character: the sequence of up to ``ORDER`` characters that ends there."""
-    text = F.concat(F.lit(_EDGE), "host", "path", F.lit(_EDGE))
-    return urls.withColumn("_text", text).withColumn("_at", F.explode(
+    """One row per character of ``address``: the sequence of up to ``ORDER`` characters that ends there.
+
+    URLs are dealt out first: a small file of them makes very many characters.
+    """
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text = F.concat(F.lit(_EDGE), "address", F.lit(_EDGE))
+    return urls.repartition(tasks, "address").withColumn("_text", text).withColumn("_at", F.explode(
         F.sequence(F.lit(2), F.length("_text")))).withColumn("longest", F.substring(
             F.col("_text"), F.greatest(F.col("_at") - ORDER + 1, F.lit(1)), F.least(F.col("_at"), F.lit(ORDER)))).drop(
                 "_text", "_at")
@@ -62,7 +67,7 @@ def _suffixes(longest: Column) -> Column:
 
 
 def learn_ratios(urls: DataFrame) -> DataFrame:
-    """Log-likelihood ratio of every character sequence seen in ``urls`` (``host``, ``path``, ``allowed``).
+    """Log-likelihood ratio of every character sequence seen in ``urls`` (``address``, ``allowed``).
 
     For each verdict the probability of a sequence's last character after the
     ones before it is smoothed with the next shorter sequence, in proportion to
@@ -94,17 +99,22 @@ def learn_ratios(urls: DataFrame) -> DataFrame:
 
 
 def score_urls(urls: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``host``, ``path`` and ``score`` of distinct ``urls``: the mean log ratio of their characters.
+    """``address`` and ``score`` of distinct ``urls``: the mean log ratio of their characters.
 
     Each character is judged by the longest sequence ending there that training
-    has seen; a character never seen counts 0.
+    has seen; a character never seen counts 0. Sequences of each length are joined
+    on their own, so a character stays one row and a URL's characters are averaged
+    within its task. The short sequences, which are few and frequent, are broadcast.
     """
-    endings = _characters(urls.select("host", "path")).select(
-        "host", "path", F.monotonically_increasing_id().alias("at"), F.explode(_suffixes(F.col("longest"))).alias("sequence"))
-    known = ratios if ratios.count() > BROADCAST_SEQUENCES else F.broadcast(ratios)
-    per_character = endings.join(known, "sequence", "left").groupBy("host", "path", "at").agg(
-        F.max_by("ratio", F.when(F.col("ratio").isNotNull(), F.length("sequence"))).alias("ratio"))
-    return per_character.groupBy("host", "path").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
+    sizes = {r["n"]: r["count"] for r in ratios.groupBy(F.length("sequence").alias("n")).count().collect()}
+    characters, known, held = _characters(urls.select("address")), [F.lit(0.0)], 0
+    for n in range(1, ORDER + 1):
+        level = ratios.where(F.length("sequence") == n).select(F.col("sequence").alias(f"s{n}"), F.col("ratio").alias(f"r{n}"))
+        held += sizes.get(n, 0)
+        characters = characters.join(F.broadcast(level) if held <= BROADCAST_SEQUENCES else level,
+                                     F.right("longest", F.lit(n)) == F.col(f"s{n}"), "left")
+        known.insert(0, F.col(f"r{n}"))
+    return characters.groupBy("address").agg(F.avg(F.coalesce(*known)).alias("score"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -134,19 +144,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     Without URLs of both verdicts to learn from, scores are 0 and pass.
     Repeated rows are judged each; other columns aren't read.
     """
-    host, path = split_url(F.col("url"))
+    host, path, rest = split_url(F.col("url"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map()
-    rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "rule", matching_rule(F.col("host"), F.col("path"), rules))
-    named = stored(rows.groupBy("host", "path").agg(F.first("rule").alias("rule")), "urls").where(
-        "host != '' OR path != ''")
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), rest.alias("_rest")).select(
+        "page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("rule"),
+        F.when((F.col("host") != "") | (F.col("path") != ""), F.concat("host", "path", "_rest")).alias("address"))
+    # No address starts with a question mark, so rows without one match nothing and spread over all tasks.
+    keyed = rows.withColumn("address", F.coalesce("address", F.concat(F.lit("?"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))))
+    named = stored(rows.where("address IS NOT NULL").groupBy("address").agg(F.first("rule").alias("rule")), "urls")
     ruled = named.where("rule IS NOT NULL").withColumn("allowed", verdicts[F.col("rule")] == "allow")
-    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0
+    held_out = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
     ratios = stored(learn_ratios(ruled.where(~held_out)), "url-model")
     scored = stored(score_urls(named.where(F.col("rule").isNull() | held_out), ratios), "url-scores")
-    threshold = calibrated_threshold(scored.join(ruled.where(held_out), ["host", "path"]))
-    judged = rows.join(scored, ["host", "path"], "left")
-    return judged.select(
+    threshold = calibrated_threshold(scored.join(ruled.where(held_out), "address"))
+    return keyed.join(scored, "address", "left").select(
         "page_id", "host", "path", "rule", F.when(F.col("rule").isNull(), F.col("score")).alias("score"),
         F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")])
         .when(F.col("score") >= threshold, "allow").otherwise("block").alias("verdict"))

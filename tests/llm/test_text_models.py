@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from scoopline.llm import language, url_filter
@@ -76,5 +78,38 @@ def test_the_character_model_generalises_from_ruled_urls(spark):
     assert (got[120], got[121]) == ("allow", "block")
 
 
+def test_scores_match_a_plain_model_and_read_the_whole_url(spark):
+    # Made-up addresses; the two unruled ones differ only after the question mark.
+    ruled = [(f"shop.org/view?good={i}", True) for i in range(12)] + [(f"shop.org/view?spam={i}", False) for i in range(12)]
+    asked = ["shop.org/view?good=99", "shop.org/view?spam=99", "\u00e9"]
+    ratios = url_filter.learn_ratios(spark.createDataFrame(ruled, "address string, allowed boolean"))
+    got = {r.address: r.score for r in url_filter.score_urls(spark.createDataFrame([(a,) for a in asked], "address string"), ratios).collect()}
+
+    counts = {True: {}, False: {}}
+    for address, allowed in ruled:
+        text = f"\n{address}\n"
+        for at in range(2, len(text) + 1):
+            for n in range(1, min(url_filter.ORDER, at) + 1):
+                context = counts[allowed].setdefault(text[at - n:at - 1], {})
+                context[text[at - 1]] = context.get(text[at - 1], 0) + 1
+
+    def probability(sequence, allowed):
+        shorter = probability(sequence[1:], allowed) if len(sequence) > 1 else 1 / 256
+        followed = counts[allowed].get(sequence[:-1], {})
+        kinds = max(1, len(followed))
+        return (followed.get(sequence[-1], 0) + kinds * shorter) / (sum(followed.values()) + kinds)
+
+    def plain(address):
+        text, ratio = f"\n{address}\n", []
+        for at in range(2, len(text) + 1):
+            seen = [text[at - n:at] for n in range(min(url_filter.ORDER, at), 0, -1)
+                    if any(text[at - 1] in c.get(text[at - n:at - 1], {}) for c in counts.values())]
+            ratio.append(math.log(probability(seen[0], True) / probability(seen[0], False)) if seen else 0.0)
+        return sum(ratio) / len(ratio)
+
+    assert got == {a: pytest.approx(plain(a)) for a in asked}
+    assert got[asked[0]] > 0 > got[asked[1]]
+
+
 def test_no_urls(spark):
     assert url_filter.judge_urls(pages(spark, ["http://a.org/"]).limit(0), RULES).count() == 0
