@@ -14,8 +14,8 @@ from scoopline.sources.tables import distinct_lines, distinct_tickets
 def baskets(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     """One basket per ticket_id that has lines: distinct lines, units and the ticket's total.
 
-    Lines and tickets are both hash-partitioned on ticket_id, so the per-ticket
-    aggregate and the left join to the ticket reuse the same partitioning. A
+    The per-ticket aggregate and the tickets are both hash-partitioned on
+    ticket_id, so the left join to the ticket needs no further shuffle. A
     ticket_id missing from tickets still forms a basket, with a null total.
     """
     per_ticket = distinct_lines(lines, ["quantity"]).groupBy("ticket_id").agg(

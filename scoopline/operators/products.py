@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoopline.functions.money import money, money_sum
@@ -14,40 +14,29 @@ from scoopline.sources.tables import distinct_lines, distinct_tickets
 WHOLESALE_CHANNEL = "Mayoreo"
 
 
-def _line_value() -> Column:
-    """unit_price x quantity as an exact amount; a null operand adds 0."""
-    return F.coalesce(money("unit_price") * F.col("quantity"), F.lit(0))
-
-
 def product_sums(lines: DataFrame) -> DataFrame:
     """Per product over distinct lines: revenue, units, tickets and price sums.
 
-    Copies are removed first (map-side, then on the line key); the per
-    (product, ticket) partial then spreads the hot product over its tickets,
-    and the final per-product aggregate combines map-side. The sums add up over
-    any split of the tickets.
+    Lines are first counted per product, price and quantity, which are few, so
+    exact amounts are worked out once for each of these instead of once a line. A
+    null price or quantity adds 0 to the revenue. Tickets are counted from the
+    distinct pairs of product and ticket, which carry no sums. All sums add up
+    over any split of the tickets.
     """
-    per_ticket = (
-        distinct_lines(lines, ["quantity", "unit_price"])
-        .groupBy("product_id", "ticket_id")
-        .agg(
-            F.sum(_line_value()).alias("_revenue"),
-            F.sum("quantity").alias("_units"),
-            F.sum(money("unit_price")).alias("_price_sum"),
-            F.count("unit_price").alias("_price_n"),
-            F.sum("quantity").alias("_qty_sum"),
-            F.count("quantity").alias("_qty_n"),
-        )
-    )
-    return per_ticket.groupBy("product_id").agg(
-        F.sum("_revenue").alias("_revenue"),
-        F.sum("_units").alias("_units"),
-        F.count(F.lit(1)).alias("_tickets"),
-        F.sum("_price_sum").alias("_price_sum"),
-        F.sum("_price_n").alias("_price_n"),
-        F.sum("_qty_sum").alias("_qty_sum"),
-        F.sum("_qty_n").alias("_qty_n"),
+    alike = distinct_lines(lines, ["quantity", "unit_price"]).groupBy("product_id", "unit_price", "quantity").agg(
+        F.count(F.lit(1)).alias("_n"))
+    price, quantity, n = money("unit_price"), F.col("quantity"), F.col("_n")
+    amounts = alike.groupBy("product_id").agg(
+        F.sum(F.coalesce(price * quantity * n, F.lit(0))).alias("_revenue"),
+        F.sum(quantity * n).alias("_units"),
+        F.sum(price * n).alias("_price_sum"),
+        F.sum(F.when(price.isNotNull(), n).otherwise(0)).alias("_price_n"),
+        F.sum(quantity * n).alias("_qty_sum"),
+        F.sum(F.when(quantity.isNotNull(), n).otherwise(0)).alias("_qty_n"),
     )
+    tickets = lines.select("product_id", "ticket_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_tickets"))
+    return amounts.unionByName(tickets, allowMissingColumns=True).groupBy("product_id").agg(
+        *[F.sum(c).alias(c) for c in ("_revenue", "_units", "_tickets", "_price_sum", "_price_n", "_qty_sum", "_qty_n")])
 
 
 def _catalogued(per_product: DataFrame, products: DataFrame) -> DataFrame:

@@ -63,6 +63,10 @@ def test_every_shuffle_of_rows_is_pre_aggregated(spark, sf001, name):
             assert "Aggregate(" in lines[i + 1], f"{name}: shuffle without a map-side aggregate: {line.strip()}"
 
 
+def test_lines_are_counted_once_without_collecting_them_per_ticket(spark, sf001):
+    assert "collect_set" not in plan(jobs.product_performance(spark, sf001))
+
+
 def test_hot_customer_partition_is_split_by_adaptive_execution(spark, sf001):
     from scoopline.operators import silver as V
     from scoopline.sources.tables import load_tables
