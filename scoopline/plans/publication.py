@@ -81,7 +81,8 @@ class PublishedTables:
         if problems := load_problems(t):
             raise LoadRefused("; ".join(problems))
         load = f"{self.folder}/loads/{uuid.uuid4().hex}"
-        built = {**refresh_tables_of(t, load), **forecast_refresh_tables_of(t, load)}
+        built = refresh_tables_of(t, load)
+        built |= forecast_refresh_tables_of(built, load)
         before = {r["table_name"]: r["row_count"] for r in self.listing().collect()}
         rows = [(name, current_version(self.spark, f"{load}/*/{name}"), df.schema.json(), df.count(), before.get(name))
                 for name, df in built.items()]

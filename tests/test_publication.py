@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoopline.plans import publication as P
+from scoopline.plans import refresh as R
 from scoopline.sources.tables import load_tables
 
 
@@ -52,3 +53,10 @@ def test_loads_that_the_forecast_could_not_use_are_refused(shop):
     unsold = replace(shop, ticket_lines=shop.ticket_lines.withColumn("product_id", F.lit(0).cast("long")))
     assert P.load_problems(unsold) == ["no product of the catalog was sold"]
     assert P.load_problems(shop) == []
+
+
+def test_a_load_works_out_the_product_sums_once(spark, shop, scratch, monkeypatch):
+    made, performance = [], R.P.product_performance
+    monkeypatch.setattr(R.P, "product_performance", lambda *a: made.append(a) or performance(*a))
+    P.PublishedTables(spark, scratch).publish(shop)
+    assert len(made) == 1
