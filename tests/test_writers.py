@@ -72,6 +72,14 @@ def test_document_export_keeps_nesting_and_drops_nulls(spark, sf001, scratch):
         assert None not in json.loads(line).values()
 
 
+def test_ticket_documents_are_compressed_and_complete(spark, sf001, scratch):
+    counts = {r.table_name: r.row_count for r in R.mart_document_export(spark, sf001, scratch).collect()}
+    folder = current_version(spark, f"{scratch}/documents/enriched_sales")
+    assert glob.glob(f"{scratch}/documents/enriched_sales/*/*.json.gz")
+    assert not glob.glob(f"{scratch}/documents/enriched_sales/*/*.json")
+    assert spark.read.json(folder).select("ticket_id").distinct().count() == counts["enriched_sales"]
+
+
 def test_constraint_check_quarantines_violations(spark, sf001, scratch):
     counts = {(r.table_name, r.rule): r.violating_rows for r in R.constraint_check(spark, sf001, scratch).collect()}
     t = load_tables(spark, sf001)
