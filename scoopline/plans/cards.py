@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoopline.operators import dashboard as D
 from scoopline.operators.forecast import MIN_MONTHS
 from scoopline.operators.union import long_form
-from scoopline.plans.refresh import forecast_refresh_tables, refresh_tables
+from scoopline.plans.refresh import forecast_refresh_tables_of, refresh_tables
 from scoopline.sources.files import read_mart
 
 # Card, the stored table it reads and the kind of rows it needs of it.
@@ -91,7 +91,7 @@ def store_dashboard_tables(spark: SparkSession, source_dir: str, lake_dir: str)
     stored = refresh_tables(spark, source_dir, lake_dir)
     months = stored["period_sales_mart"].where("kind = 'mensual'").count()
     if months >= MIN_MONTHS and not stored["product_performance"].isEmpty():
-        forecast_refresh_tables(spark, source_dir, lake_dir)
+        forecast_refresh_tables_of(stored, lake_dir)
 
 
 def dashboard_snapshot(spark: SparkSession, lake_dir: str, period: str = D.DEFAULT_WEEK, year: int | None = None,

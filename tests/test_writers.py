@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoopline import jobs
 from scoopline.operators import quality as Q
 from scoopline.operators import silver as V
+from scoopline.plans import cards as K
 from scoopline.plans import refresh as R
 from scoopline.plans import upsert as U
 from scoopline.sources.files import current_version, read_csv, read_mart, write_csv
@@ -80,6 +81,15 @@ def test_ticket_documents_are_compressed_and_complete(spark, sf001, scratch):
     assert spark.read.json(folder).select("ticket_id").distinct().count() == counts["enriched_sales"]
 
 
+def test_dashboard_refresh_reads_the_raw_tables_once(spark, sf001, scratch, monkeypatch):
+    loads = []
+    monkeypatch.setattr(R, "load_tables", lambda *a: loads.append(a) or load_tables(*a))
+    K.store_dashboard_tables(spark, sf001, f"{scratch}/lake")
+    assert len(loads) == 1
+    plan = rows(read_mart(spark, f"{scratch}/lake/forecast/production_plan"))
+    assert plan == rows(jobs.production_plan(spark, sf001))
+
+
 def test_constraint_check_quarantines_violations(spark, sf001, scratch):
     counts = {(r.table_name, r.rule): r.violating_rows for r in R.constraint_check(spark, sf001, scratch).collect()}
     t = load_tables(spark, sf001)
