@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from scoopline.operators.silver import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_tickets, line_counts
-from scoopline.session import path_exists, shared_dir
+from scoopline.session import new_run_dir, path_exists
 from scoopline.sources.sales_log import BUCKET, BUCKET_WIDTH, bucket_of
 from scoopline.sources.tables import distinct_tickets
 
@@ -47,12 +47,11 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
     """Insert or replace the batch's tickets, by ticket_id, in the table at ``target``.
 
     The list of touched buckets is collected to the driver; it is bounded by
-    the number of buckets, not by the rows. When the table exists, the new
-    content of those buckets is checkpointed before they are overwritten,
-    because it is computed from the rows being replaced. Lines are read for the
+    the number of buckets, not by the rows. When the table exists, the
+    rows of those buckets that stay are stored beside it before the buckets are
+    overwritten. Lines are read for the
     batch's range of ticket ids, which the scan can skip by.
     """
-    shared_dir(spark)
     tickets = distinct_tickets(batch)
     ids = tickets.select("ticket_id")
     low, high = batch.agg(F.min("ticket_id"), F.max("ticket_id")).first()
@@ -61,11 +60,14 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, lines: DataFrame, custo
     touched = [r[0] for r in batch.select(bucket_of(F.col("ticket_id"), width).alias(BUCKET)).distinct().collect()]
     if not touched:
         return
-    fresh = fresh.select(*stored_schema().fieldNames())
+    rows = in_buckets(fresh.select(*stored_schema().fieldNames()), width)
     if path_exists(spark, target):
+        # Only ids are shuffled to find the stored tickets that stay; their rows keep the order of the files.
+        beside = new_run_dir(spark, "merged-tickets")
         existing = spark.read.schema(stored_schema()).parquet(target).where(F.col(BUCKET).isin(touched))
-        merged = existing.join(ids, "ticket_id", "left_anti").unionByName(fresh).checkpoint()
-    else:
-        merged = fresh
-    (in_buckets(merged, width).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        existing.select("ticket_id").join(ids, "ticket_id", "left_anti").write.parquet(f"{beside}/ids")
+        staying = spark.read.schema("ticket_id long").parquet(f"{beside}/ids")
+        existing.join(staying, "ticket_id", "left_semi").select(*stored_schema().fieldNames()).write.parquet(f"{beside}/rows")
+        rows = rows.unionByName(spark.read.schema(stored_schema()).parquet(f"{beside}/rows"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))

@@ -5,6 +5,7 @@ import os
 import glob
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from scoopline import jobs
@@ -90,6 +91,14 @@ def test_dashboard_refresh_reads_the_raw_tables_once(spark, sf001, scratch, monk
     assert plan == rows(jobs.production_plan(spark, sf001))
 
 
+def test_merge_keeps_no_checkpoint_of_whole_rows(spark, sf001, scratch, monkeypatch):
+    t = load_tables(spark, sf001)
+    monkeypatch.delattr(DataFrame, "checkpoint")
+    for _ in range(2):
+        U.merge_tickets(spark, t.tickets.limit(100), t.ticket_lines, t.customers, t.weather, f"{scratch}/merged")
+    assert U.read_merged(spark, f"{scratch}/merged").count() <= 100
+
+
 def test_constraint_check_quarantines_violations(spark, sf001, scratch):
     counts = {(r.table_name, r.rule): r.violating_rows for r in R.constraint_check(spark, sf001, scratch).collect()}
     t = load_tables(spark, sf001)
