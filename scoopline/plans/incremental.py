@@ -67,10 +67,9 @@ SUM_KEYS = {
 }
 
 
-def _sums(tickets: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The sums of whole tickets: all rows of a ticket and its lines that are known so far."""
-    sold = V.ticket_calendar(tickets)
-    basket = B.baskets(lines, tickets)
+def _sums(tickets: DataFrame, lines: DataFrame, basket: DataFrame) -> dict[str, DataFrame]:
+    """The sums of whole tickets: all that is known so far of a ticket, its lines and its basket, without copies."""
+    sold = V.calendar_of_tickets(tickets)
     wholesale = lines.where(F.col("channel") == P.WHOLESALE_CHANNEL)
 
     def per_period(kind: str, number: str) -> DataFrame:
@@ -156,6 +155,11 @@ class IncrementalMarts:
         new = new.select(*SOURCE_SCHEMAS[name].fieldNames(), bucket_of(F.col("ticket_id"), self.width).alias(BUCKET))
         return self._write(in_buckets(new, self.width), name, batch, BUCKET).drop(BUCKET)
 
+    def _stored_sums(self, sales: dict[str, DataFrame], name: str, batch: str) -> dict[str, DataFrame]:
+        """The sums of ``sales``, whose baskets are stored first, because several sums read them."""
+        basket = self._write(B.baskets(sales["ticket_lines"], sales["tickets"]), name, batch)
+        return _sums(sales["tickets"], sales["ticket_lines"], basket)
+
     def _merged_periods(self, change: DataFrame, last: str | None, batch: str) -> DataFrame:
         """Update the touched periods' sums per customer; return the totals of all periods.
 
@@ -198,9 +202,9 @@ class IncrementalMarts:
             touched = new["tickets"].select("ticket_id").union(new["ticket_lines"].select("ticket_id")).distinct()
             known = {name: self._write(rows.join(touched, "ticket_id", "left_semi"), f"touched_{name}", batch)
                      for name, rows in known.items()}
-            before = _sums(*known.values())
+            before = self._stored_sums(known, "baskets_before", batch)
             new = {name: known[name].unionByName(rows) for name, rows in new.items()}
-        changes = {name: _change(rows, before.get(name), SUM_KEYS[name]) for name, rows in _sums(*new.values()).items()}
+        changes = {name: _change(rows, before.get(name), SUM_KEYS[name]) for name, rows in self._stored_sums(new, "baskets", batch).items()}
 
         def merged(name: str) -> DataFrame:
             change = changes[name]

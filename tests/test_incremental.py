@@ -69,6 +69,17 @@ def test_a_batch_reads_only_its_own_ranges_of_tickets(spark, data_root, scratch)
     assert read and all("bucket=2/" in r.f for r in read)
 
 
+def test_baskets_are_worked_out_once_before_and_once_after_a_batch(spark, data_root, scratch, monkeypatch):
+    t = load_tables(spark, f"{data_root}/sf0.001")
+    marts, made = IncrementalMarts(spark, scratch, t), []
+    monkeypatch.setattr(IncrementalMarts, "_write", lambda self, rows, name, *rest, write=IncrementalMarts._write: (
+        made.append(name), write(self, rows, name, *rest))[1])
+    early = F.col("ts") < F.lit("2023-01-01").cast("timestamp_ntz")
+    marts.apply(t.tickets.where(early), t.ticket_lines)
+    marts.apply(t.tickets, t.ticket_lines)
+    assert [name for name in made if name.startswith("baskets")] == ["baskets", "baskets_before", "baskets"]
+
+
 def test_no_sales_at_all(spark, data_root, scratch):
     t = load_tables(spark, f"{data_root}/sf0.001")
     marts = IncrementalMarts(spark, scratch, t)
