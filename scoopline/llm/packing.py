@@ -37,6 +37,8 @@ FRACTIONS = [2, 3, 4, 5, 6, 8, 11, 16]
 # Sequences that may be opened beyond the least number, per open sequence, where this saves further rounds.
 SPARE = 0.001
 ROWS_PER_PARTITION = 200_000
+# Documents whose pieces are handed on together; their token ids take more memory than the texts.
+DOCUMENTS_AT_ONCE = 256
 
 
 def cut_documents(documents: DataFrame, capacity: int, folder: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ def cut_documents(documents: DataFrame, capacity: int, folder: str | None = None
     folder = folder or tokenizer_dir()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[i:i + DOCUMENTS_AT_ONCE] for whole in batches for i in range(0, len(whole), DOCUMENTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.append(encode(text, folder) if text else [], END_OF_DOCUMENT).astype("<u4")

@@ -2,9 +2,11 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from scoopline.llm import packing
 from scoopline.llm.lengths import context_limits, length_histogram, length_quantiles, truncated_totals
 from scoopline.llm.packing import pack_documents, place_items
 from scoopline.llm.tokens import TOKENIZER_FILE, tokenizer_dir
@@ -92,3 +94,19 @@ def test_short_items_fill_long_sequences(spark, sizes):
         assert len(used) == -(-len(drawn) // (capacity // sizes[0]))
     elif max(sizes) <= 70:
         assert len(used) <= 1.01 * sum(drawn) / capacity + 2
+
+
+def test_pieces_are_handed_on_a_few_documents_at_a_time():
+    class Documents:
+        """Gives the function that Spark would run on the batches."""
+
+        def select(self, *_):
+            return self
+
+        def mapInPandas(self, cut, _):
+            return cut
+
+    batch = pd.DataFrame({"doc_id": range(1000), "text": ["some words"] * 1000})
+    parts = list(packing.cut_documents(Documents(), 8, with_ids=True)(iter([batch])))
+    assert max(map(len, parts)) <= packing.DOCUMENTS_AT_ONCE
+    assert [i for part in parts for i in part["doc_id"]] == list(range(1000))
