@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from scoopline.llm.components import connected_components
-from scoopline.llm.storage import stored
+from scoopline.llm.storage import release, stored
 
 # 40 bands of 5 bins: a pair of similarity 0.8 shares no band once in ten million times.
 BANDS, BAND_ROWS = 40, 5
@@ -134,6 +134,11 @@ def _star_pairs(members: DataFrame) -> DataFrame:
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def _least_share(percent: int) -> float:
+    """What two similar sets must share, as a part of their sizes together."""
+    return percent / (100 + percent)
+
+
 def _mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members, with their component, of the buckets that hold several components."""
     placed = members.join(roots, "node", "left").select(
@@ -162,12 +167,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that may still be similar, among the members of mixed buckets.
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which members of mixed buckets can find similar ones in other components.
 
     Sets with enough in common share one of their rarest shingles: with shingles
     ordered by frequency, the share that may differ and one more are enough to
-    look at. The places of the first common shingle bound what can follow.
+    look at.
     """
     nodes = members.select("node", "root").distinct()
     shingles = stored(sets.join(nodes, "node").select(
@@ -179,12 +184,21 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     prefixes = stored(prefixes.select("s", "node", "root", "n", "place"), "prefixes")
     several = prefixes.groupBy("s").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                         F.min("n").alias("smallest")).where("low < high")
-    # What two sets must share, as a part of their sizes together.
-    share = percent / (100 + percent)
+    share = _least_share(percent)
     kept = stored(prefixes.join(several, "s").where(
         F.col("n") - F.col("place") + 1 >= share * (F.col("n") + F.col("smallest")) - 1e-6)
         .select("s", "node", "root", "n", "place"), "prefixes")
-    a, b = kept.alias("x"), kept.alias("y")
+    release(shingles, prefixes)
+    return kept
+
+
+def _remaining_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that may still be similar, by their ``rare`` shingles.
+
+    The places of the first common shingle bound what can follow.
+    """
+    share = _least_share(percent)
+    a, b = rare.alias("x"), rare.alias("y")
     possible = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
     return a.join(b, (F.col("x.s") == F.col("y.s")) & (F.col("x.node") < F.col("y.node"))
                   & (F.col("x.root") != F.col("y.root"))
@@ -211,22 +225,27 @@ def find_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
     members = stored(buckets.join(shared, "bucket"), "buckets")
     sets = stored(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select(
         F.col("doc_id").alias("node"), _shingles(F.col("text"), size).alias("shingles")), "shingle-sets")
-    links = stored(_confirmed(_star_pairs(members), sets, percent), "links")
-    roots = connected_components(links)
+    roots = connected_components(_confirmed(_star_pairs(members), sets, percent))
     for turn in range(ROUNDS):
         mixed = stored(_mixed_members(members, roots), "mixed-buckets")
         more = stored(_confirmed(_other_stars(mixed, turn), sets, percent), "links")
+        release(mixed)
         if more.isEmpty():
+            release(more)
             break
-        links = links.union(more)
-        roots = connected_components(links)
-    mixed = _mixed_members(members, roots)
-    more = stored(_confirmed(_remaining_pairs(mixed, sets, percent), sets, percent), "links")
+        roots = connected_components(roots.union(more).toDF("a", "b"))
+        release(more)
+    rare = _rare_shingles(_mixed_members(members, roots), sets, percent)
+    more = stored(_confirmed(_remaining_pairs(rare, percent), sets, percent), "links")
+    release(rare, members, sets)
     if not more.isEmpty():
-        roots = connected_components(links.union(more))
-    return (rows.join(classes.select("h1", "h2", "node"), ["h1", "h2"], "left").join(roots, "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id")).alias("component_id")))
+        roots = connected_components(roots.union(more).toDF("a", "b"))
+    found = stored(
+        rows.join(classes.select("h1", "h2", "node"), ["h1", "h2"], "left").join(roots, "node", "left")
+        .select("doc_id", F.col("n").alias("n_shingles"),
+                F.when(F.col("n") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id")).alias("component_id")), "near-duplicates")
+    release(more, rows, classes)
+    return found
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

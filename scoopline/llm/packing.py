@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoopline.llm.storage import stored
+from scoopline.llm.storage import release, stored
 from scoopline.llm.tokens import encode, tokenizer_dir
 
 END_OF_DOCUMENT = 2
@@ -70,9 +70,10 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Number the items and gaps of one range partition, and find how far each item must look ahead.
 
     ``number`` counts rows of the same kind. ``ahead`` is, for items, the largest
-    surplus so far of smaller gaps over items.
+    surplus so far of smaller gaps over items. A last row sums up the partition:
+    its ``gap`` is null, ``id`` counts the items and ``number`` the gaps.
     """
-    items = gaps = 0
+    items = gaps = part = 0
     ahead = -(1 << 60)
     for batch in batches:
         gap = batch["gap"].to_numpy()
@@ -80,15 +81,29 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         surplus = np.maximum.accumulate(np.append(ahead, np.where(gap, -(1 << 60), n_gaps - n_items)))[1:]
         yield batch.assign(number=np.where(gap, n_gaps, n_items), ahead=surplus)
         if len(batch):
-            items, gaps, ahead = int(n_items[-1]), int(n_gaps[-1]), int(surplus[-1])
+            items, gaps, ahead, part = int(n_items[-1]), int(n_gaps[-1]), int(surplus[-1]), int(batch["part"].iloc[0])
+    if items or gaps:
+        yield pd.DataFrame({"id": [items], "size": [0], "gap": [None], "part": [part], "number": [gaps], "ahead": [ahead]})
+
+
+def _counts(rows: DataFrame) -> dict[int, int]:
+    """Number of ``rows`` of every ``size``; each task hands on one row per size."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter()
+        for batch in batches:
+            counts.update(batch["size"].value_counts().to_dict())
+        yield pd.DataFrame(list(counts.items()), columns=["size", "n"], dtype="int64")
+
+    return dict(rows.select("size").mapInPandas(count, "size long, n long").repartition(1)
+                .groupBy("size").agg(F.sum("n")).collect())
 
 
 def match_round(items: DataFrame, slots: DataFrame, rows: int) -> tuple[DataFrame, int]:
     """Match each item with the next free slot of at least its size, smallest first.
 
-    ``items`` and ``slots`` have ``id`` and ``size``. Returns ``item``, ``size`` and
-    ``slot`` (the matched slot's id or null), and the count of unmatched items,
-    which are the largest.
+    ``items`` and ``slots`` have ``id`` and ``size``. Returns, as a stored table,
+    ``item``, ``size`` and ``slot`` (the matched slot's id or null), and the count
+    of unmatched items, which are the largest.
     """
     both = items.select("id", "size", F.lit(False).alias("gap")).unionByName(
         slots.select("id", "size", F.lit(True).alias("gap")))
@@ -96,10 +111,9 @@ def match_round(items: DataFrame, slots: DataFrame, rows: int) -> tuple[DataFram
         both.repartitionByRange(max(2, rows // ROWS_PER_PARTITION), "size", "gap", "id")
         .sortWithinPartitions("size", "gap", "id").withColumn("part", F.spark_partition_id())
         .mapInPandas(_sweep, "id long, size long, gap boolean, part int, number long, ahead long"), "packing-sweep")
-    parts = swept.groupBy("part").agg(F.count_if(~F.col("gap")).alias("items"), F.count_if("gap").alias("gaps"),
-                                      F.max("ahead").alias("ahead")).orderBy("part").collect()
+    parts = swept.where("gap IS NULL").select("part", F.col("id").alias("items"), F.col("number").alias("gaps"), "ahead").collect()
     carried, n_items, n_gaps, ahead = [], 0, 0, -1
-    for p in parts:
+    for p in sorted(parts, key=lambda p: p["part"]):
         carried.append((p["part"], n_items, n_gaps, ahead))
         ahead = max(ahead, p["ahead"] + n_gaps - n_items)
         n_items, n_gaps = n_items + p["items"], n_gaps + p["gaps"]
@@ -111,7 +125,8 @@ def match_round(items: DataFrame, slots: DataFrame, rows: int) -> tuple[DataFram
         (F.col("number") + F.col("items") + 1 + F.greatest("reached", F.col("ahead") + F.col("gaps") - F.col("items")))
         .alias("place"))
     offered = placed.where("gap").select((F.col("number") + F.col("gaps")).alias("place"), F.col("id").alias("slot"))
-    matched = wanted.join(offered, "place", "left").select("item", "size", "slot")
+    matched = stored(wanted.join(offered, "place", "left").select("item", "size", "slot"), "packing-round")
+    release(swept)
     return matched, max(0, n_items + 1 + ahead - n_gaps) if n_items else 0
 
 
@@ -164,14 +179,14 @@ def place_items(items: DataFrame, capacity: int) -> DataFrame:
     Items over half the capacity open a sequence under their own id. Other
     sequences have negative numbers.
     """
-    counts = dict(items.groupBy("size").agg(F.count(F.lit(1))).collect())
+    counts = _counts(items)
     large = F.col("size") > capacity // 2
     placements = [items.where(large).select(F.col("id").alias("item"), "size", F.col("id").alias("sequence_id"))]
     gaps = items.where(large & (F.col("size") < capacity)).select(
         F.col("id").alias("sequence_id"), (capacity - F.col("size")).alias("size"))
     gap_counts = {capacity - size: n for size, n in counts.items() if capacity // 2 < size < capacity}
     sequences = sum(n for size, n in counts.items() if size > capacity // 2)
-    opened = 0
+    opened, written = 0, []
     edges = sorted({capacity // f for f in FRACTIONS} | {capacity >> n for n in range(4, capacity.bit_length() + 1)},
                    reverse=True)
     for most, least in zip(edges, edges[1:], strict=False):
@@ -192,14 +207,16 @@ def place_items(items: DataFrame, capacity: int) -> DataFrame:
                 F.explode(F.sequence(F.lit(1), parts))).drop("col")
             n_slots = sum(n * max(1, size // longest) for size, n in gap_counts.items() if size >= shortest)
             matched, beyond = match_round(rest, slots, sum(waiting.values()) + n_slots)
-            matched = stored(matched, "packing-round")
             placed = matched.where("slot IS NOT NULL").select("item", "size", F.col("slot").alias("sequence_id"))
             placements.append(placed)
             rest = matched.where("slot IS NULL").select(F.col("item").alias("id"), "size")
             waiting = _largest(waiting, beyond)
             gaps = stored(gaps.unionByName(placed.select("sequence_id", (-F.col("size")).alias("size")))
                           .groupBy("sequence_id").agg(F.sum("size").alias("size")).where("size > 0"), "packing-gaps")
-            gap_counts = dict(gaps.groupBy("size").agg(F.count(F.lit(1))).collect())
+            release(*written)
+            written = [gaps]
+            gap_counts = _counts(gaps)
+    release(*written)
     return reduce(DataFrame.unionByName, placements)
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoopline.session import new_run_dir
+from scoopline.session import new_run_dir, remove_path
+
+# Folders that ``stored`` has made, by the table that reads them.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -16,7 +21,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_run_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of ``tables``, each as returned by ``stored``, once nothing reads them any more."""
+    for table in tables:
+        remove_path(table.sparkSession, _folders.pop(table))
 
 
 def with_position(table: DataFrame, group: list[str] | None = None, columns: list[Column | str] | None = None) -> DataFrame:

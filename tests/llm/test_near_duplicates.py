@@ -5,7 +5,7 @@ import pytest
 from scoopline.llm import near_duplicates
 from scoopline.llm.components import connected_components
 from scoopline.llm.near_duplicates import find_near_duplicates, keep_one_of_each
-from tests.llm.tables import documents
+from tests.llm.tables import documents, stored_tables
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "One two"), (904, "one TWO"), (905, "one")]
 
@@ -115,3 +115,11 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert found == {(4, 4), (None, 4), (9, 4), (None, None), (5, 5)}
     assert sorted(keep_one_of_each(table).collect(), key=str) == sorted(
         documents(spark, [(4, text), (None, text), (None, "alone here"), (5, "quite another text")]).collect(), key=str)
+
+
+def test_only_the_result_and_the_components_stay_on_disk(spark):
+    before = stored_tables(spark)
+    found = find_near_duplicates(documents(spark, mutated_documents(5)))
+    left = [name.rsplit("-", 1)[0] for name in stored_tables(spark) - before]
+    assert set(left) == {"near-duplicates", "component-edges"}
+    assert found.count() == len(mutated_documents(5))

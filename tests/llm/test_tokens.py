@@ -10,7 +10,7 @@ from scoopline.llm import packing
 from scoopline.llm.lengths import context_limits, length_histogram, length_quantiles, truncated_totals
 from scoopline.llm.packing import pack_documents, place_items
 from scoopline.llm.tokens import TOKENIZER_FILE, tokenizer_dir
-from tests.llm.tables import documents
+from tests.llm.tables import documents, stored_tables
 
 
 def texts():
@@ -96,6 +96,14 @@ def test_short_items_fill_long_sequences(spark, sizes):
         assert len(used) <= 1.01 * sum(drawn) / capacity + 2
 
 
+def test_only_pieces_and_their_places_stay_on_disk(spark):
+    before = stored_tables(spark)
+    items = spark.createDataFrame([(i, 1 + i % 70) for i in range(500)], "id long, size long")
+    placed = place_items(items, 128)
+    assert {name.rsplit("-", 1)[0] for name in stored_tables(spark) - before} == {"packing-round"}
+    assert placed.count() == 500
+
+
 def test_pieces_are_handed_on_a_few_documents_at_a_time():
     class Documents:
         """Gives the function that Spark would run on the batches."""
